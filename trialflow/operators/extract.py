@@ -16,13 +16,18 @@ from trialflow.functions.scalars import clean_sponsor_name, highest_phase, parse
 ORDER = ["page_file", "study_pos"]
 
 
-def flatten_trials(studies: DataFrame) -> DataFrame:
-    """One trial row per study: the fourteen trial columns after the encounter key."""
+def flatten_trials(studies: DataFrame, order: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One trial row per study: the fourteen trial columns after the encounter key.
+
+    ``order`` names the key columns put first (the page position by default) and
+    ``keep`` further columns carried through unchanged at the end.
+    """
+    order = ORDER if order is None else order
     ps = F.col("protocol")
     ident, status, design = ps["identificationModule"], ps["statusModule"], ps["designModule"]
     first_iv = F.get(ps["armsInterventionsModule"]["interventions"], 0)
     return studies.select(
-        *ORDER,
+        *order,
         F.col("nct_id"),
         ident["briefTitle"].alias("brief_title"),
         ident["officialTitle"].alias("official_title"),
@@ -37,6 +42,7 @@ def flatten_trials(studies: DataFrame) -> DataFrame:
         F.col("has_results"),
         first_iv["type"].alias("primary_intervention_type"),
         first_iv["name"].alias("primary_intervention_name"),
+        *keep,
     )
 
 

@@ -245,3 +245,139 @@ def export_reports(spark, source_dir):
     registry.run_load(spark, pages(spark, source_dir), f"{dest}/tables")
     stored = table_store.read_tables(spark, f"{dest}/tables")
     return csv_sink.export_reports(spark, reports.REPORTS, stored, f"{dest}/reports")
+
+
+# ------------------------------------------------------------------ review
+def sponsor_class_conflicts(spark, source_dir):
+    from trialflow.operators import review
+
+    return review.sponsor_class_conflicts(extract.explode_sponsors(_valid(spark, source_dir)))
+
+
+def sponsor_name_variants(spark, source_dir):
+    from trialflow.operators import review
+
+    return review.sponsor_name_variants(extract.sponsor_mentions(_valid(spark, source_dir)))
+
+
+def condition_case_variants(spark, source_dir):
+    from trialflow.operators import review
+
+    t = _tables(spark, source_dir)
+    return review.condition_case_variants(t.conditions, t.trial_conditions)
+
+
+def repeated_studies(spark, source_dir):
+    from trialflow.operators import review
+
+    return review.repeated_studies(extract.flatten_trials(_valid(spark, source_dir)))
+
+
+# -------------------------------------------------------------- search api
+def unwrap_responses(spark, source_dir):
+    from trialflow.sources.pages import unwrap_responses as unwrap
+
+    return unwrap(source(spark, source_dir, "api_responses")).drop("study")
+
+
+def select_cohort(spark, source_dir):
+    from trialflow.operators.cohort import select_cohort as cohort
+    from trialflow.sources.pages import unwrap_responses as unwrap
+
+    return cohort(unwrap(source(spark, source_dir, "api_responses"))).drop("study")
+
+
+# -------------------------------------------------------------------- feed
+def _records(spark, source_dir):
+    return source(spark, source_dir, "study_records")
+
+
+def dedupe_study_records(spark, source_dir):
+    from trialflow.operators import feed
+
+    return feed.dedupe_study_records(_records(spark, source_dir))
+
+
+def late_deliveries(spark, source_dir):
+    from trialflow.operators import feed
+
+    return feed.late_deliveries(_records(spark, source_dir))
+
+
+def status_transitions(spark, source_dir):
+    from trialflow.operators import feed
+
+    return feed.status_transitions(_records(spark, source_dir))
+
+
+def _current_trials(spark, source_dir):
+    from trialflow.operators import feed
+
+    return feed.apply_study_updates(_records(spark, source_dir))
+
+
+def current_status_breakdown(spark, source_dir):
+    from trialflow.operators import feed
+
+    current = _current_trials(spark, source_dir).select(*feed.CURRENT_COLUMNS)
+    t = normalize.RegistryTables(current, *[None] * 5)
+    return reports.q1_3_status_breakdown(t)
+
+
+def reconcile_feed_with_load(spark, source_dir):
+    from trialflow.operators import feed
+
+    return feed.reconcile_feed_with_load(_tables(spark, source_dir).trials, _current_trials(spark, source_dir))
+
+
+def arrival_batches(records: DataFrame, n: int) -> list[DataFrame]:
+    """Split feed rows into ``n`` consecutive arrival-time slices.
+
+    Slice bounds are approximate quantiles of ``received_at`` (``n - 1`` scalars on
+    the driver); all copies of a delivery share ``received_at`` and so one slice.
+    """
+    at = F.col("received_at").cast("timestamp").cast("double")
+    qs = [i / n for i in range(1, n)]
+    row = records.agg(F.percentile_approx(at, qs, 10000).alias("q")).first()
+    bounds = sorted(set(row["q"] or [])) if row else []
+    edges = [None, *bounds, None]
+    out = []
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (at >= lo)
+        if hi is not None:
+            cond = cond & (at < hi)
+        out.append(records.filter(cond))
+    return out
+
+
+def apply_study_updates(spark, source_dir, batches: int = 4):
+    """Upsert the feed, slice by slice in arrival order, into a stored current-trials table."""
+    from trialflow.operators import feed
+
+    records = _records(spark, source_dir)
+    dest = job_dir(spark, "current_trials")
+    current = None
+    for i, batch in enumerate(arrival_batches(records, batches)):
+        nxt = feed.apply_study_updates(batch) if current is None else feed.upsert_current(current, batch)
+        nxt.write.mode("overwrite").parquet(f"{dest}/v{i:04d}")
+        current = spark.read.parquet(f"{dest}/v{i:04d}")
+    return current.select(*feed.CURRENT_COLUMNS)
+
+
+def trial_version_history(spark, source_dir, batches: int = 4):
+    """Build the version history slice by slice, merging each slice into the stored table."""
+    from trialflow.operators import feed
+
+    records = _records(spark, source_dir)
+    dest = job_dir(spark, "trial_version_history")
+    stored = None
+    for i, batch in enumerate(arrival_batches(records, batches)):
+        if stored is None:
+            nxt = feed.version_history(feed.history_input(batch))
+        else:
+            nxt = feed.merge_history(stored, batch)
+        nxt.write.mode("overwrite").parquet(f"{dest}/v{i:04d}")
+        stored = spark.read.parquet(f"{dest}/v{i:04d}")
+    return stored.select(*feed.HISTORY_COLUMNS)
