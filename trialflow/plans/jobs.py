@@ -381,3 +381,41 @@ def trial_version_history(spark, source_dir, batches: int = 4):
         nxt.write.mode("overwrite").parquet(f"{dest}/v{i:04d}")
         stored = spark.read.parquet(f"{dest}/v{i:04d}")
     return stored.select(*feed.HISTORY_COLUMNS)
+
+
+# ------------------------------------------------------------ page landing
+def write_study_pages(spark, source_dir, page_size: int = 1000):
+    """Re-land the read studies as numbered page files; one row per written file."""
+    from trialflow.sources.pages import parse_pages, write_study_pages as write_pages
+
+    studies = parse_pages(pages(spark, source_dir))
+    return write_pages(spark, studies, job_dir(spark, "study_pages"), page_size=page_size)
+
+
+def land_cohort_pages(spark, source_dir, page_size: int = 1000):
+    """Follow each crawl of the search responses, keep the cohort, write page files."""
+    from trialflow.operators.cohort import select_cohort as cohort
+    from trialflow.sources.crawl import crawl_studies
+    from trialflow.sources.pages import write_study_pages as write_pages
+
+    kept = cohort(crawl_studies(spark, source(spark, source_dir, "api_responses")))
+    written = write_pages(spark, kept, job_dir(spark, "cohort_pages"), order=["crawl_key", "study_pos"],
+                          page_size=page_size)
+    return written.select("page_file", "study_count")
+
+
+def cohort_funnel(spark, source_dir):
+    """How many crawl studies pass the term test, the phase test, and both."""
+    from trialflow.operators.cohort import has_phase, mentions_term
+    from trialflow.sources.crawl import crawl_studies
+
+    studies = crawl_studies(spark, source(spark, source_dir, "api_responses"))
+    term, phase = mentions_term(F.col("study")), has_phase(F.col("study"))
+    kept = term & phase
+    return studies.agg(
+        F.count(F.lit(1)).alias("studies"),
+        F.count_if(term).alias("with_term"),
+        F.count_if(phase).alias("with_phase"),
+        F.count_if(kept).alias("kept"),
+        F.count_distinct(F.when(kept & (F.length("nct_id") > 0), F.col("nct_id"))).alias("kept_ids"),
+    )

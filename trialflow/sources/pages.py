@@ -50,9 +50,8 @@ def parse_pages(pages: DataFrame, file_col: str = "page_file", body_col: str = "
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """The page files of ``folder`` (names ``page_*.json``) as ``(page_file, body)`` rows."""
     return (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", PAGE_GLOB)
-        .text(folder)
+        spark.read.option("pathGlobFilter", PAGE_GLOB)
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_name").alias("page_file"), F.col("value").alias("body"))
     )
 
@@ -89,3 +88,56 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
             "study",
         )
     )
+
+
+def write_study_pages(
+    spark: SparkSession,
+    studies: DataFrame,
+    folder: str,
+    order: list[str] | None = None,
+    page_size: int = 1000,
+) -> DataFrame:
+    """Write studies as numbered JSON-array page files of at most ``page_size``.
+
+    ``studies`` carries ``study_json`` and ``nct_id``; ``order`` (default the page
+    position) is their total encounter order.  Files are named ``page_0001.json``
+    onwards (wider numbers when there are more than 9,999 pages, so that name
+    order stays page order) and the folder's earlier contents are replaced.  Each
+    page is grouped by one aggregation bounded by ``page_size``.  Returns
+    ``(page_file, study_count, first_nct_id)`` read back from the written folder.
+    """
+    from trialflow.operators.ids import assign_ids
+    from trialflow.session import hadoop_fs
+
+    order = order or ["page_file", "study_pos"]
+    seq = assign_ids(studies.select(*order, "nct_id", "study_json"), order, "_seq")
+    numbered = seq.select(
+        (F.floor((F.col("_seq") - 1) / page_size) + 1).cast("bigint").alias("_page"),
+        ((F.col("_seq") - 1) % page_size).cast("int").alias("_pos"),
+        "study_json",
+    )
+    n_pages = numbered.agg(F.max("_page")).first()[0] or 0
+    width = max(4, len(str(n_pages)))
+    grouped = numbered.groupBy("_page").agg(F.sort_array(F.collect_list(F.struct("_pos", "study_json"))).alias("_items"))
+    files = grouped.select(
+        F.format_string(f"page_%0{width}d.json", F.col("_page")).alias("page_file"),
+        F.concat(
+            F.lit("[\n"), F.array_join(F.transform("_items", lambda x: x["study_json"]), ",\n"), F.lit("\n]")
+        ).alias("body"),
+    )
+    files.write.mode("overwrite").partitionBy("page_file").text(folder)
+    fs, root = hadoop_fs(spark, folder)
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("page_file="):
+            parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, name[len("page_file="):])
+            if parts:
+                fs.rename(parts[0], target)
+            fs.delete(status.getPath(), True)
+        elif name == "_SUCCESS":
+            fs.delete(status.getPath(), False)
+    written = read_study_pages(spark, folder)
+    return written.groupBy("page_file").agg(
+        F.count(F.lit(1)).alias("study_count"), F.min_by("nct_id", "study_pos").alias("first_nct_id")
+    )
