@@ -419,3 +419,41 @@ def cohort_funnel(spark, source_dir):
         F.count_if(kept).alias("kept"),
         F.count_distinct(F.when(kept & (F.length("nct_id") > 0), F.col("nct_id"))).alias("kept_ids"),
     )
+
+
+# ------------------------------------------------ sketches, graphs, models
+def approx_distinct_conditions_by_year(spark, source_dir):
+    from trialflow.operators import approx
+
+    return approx.approx_distinct_conditions_by_year(_tables(spark, source_dir))
+
+
+def approx_enrollment_quantiles(spark, source_dir):
+    from trialflow.operators import approx
+
+    return approx.approx_enrollment_quantiles(_tables(spark, source_dir))
+
+
+def approx_top_conditions(spark, source_dir):
+    from trialflow.operators import approx
+
+    return approx.approx_top_conditions(_tables(spark, source_dir))
+
+
+def sponsor_collaboration_components(spark, source_dir):
+    from trialflow.operators.graph import sponsor_collaboration_components as components
+
+    t = _tables(spark, source_dir)
+    return components(t.sponsors, t.trial_sponsors)
+
+
+def termination_risk_model(spark, source_dir):
+    from trialflow.operators.model import termination_risk_model as risk
+
+    return risk(_tables(spark, source_dir))
+
+
+def condition_name_clusters(spark, source_dir):
+    from trialflow.operators.clusters import condition_name_clusters as clusters
+
+    return clusters(_tables(spark, source_dir).conditions)
