@@ -1,0 +1,5 @@
+SELECT CAST(year(start_date) AS INTEGER) AS start_year, phase, count(*) AS trial_count
+FROM trials
+WHERE start_date >= DATE '2010-01-01' AND start_date < DATE '2026-01-01'
+GROUP BY 1, 2
+ORDER BY start_year, phase NULLS LAST

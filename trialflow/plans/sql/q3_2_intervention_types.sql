@@ -1,0 +1,7 @@
+SELECT coalesce(primary_intervention_type, 'UNKNOWN') AS intervention_type, trial_count,
+       CAST(CAST((2 * trial_count * 1000 + total) // (2 * total) AS DECIMAL(38, 0)) / 10 AS DECIMAL(4, 1)) AS percentage
+FROM (
+    SELECT primary_intervention_type, count(*) AS trial_count, sum(count(*)) OVER () AS total
+    FROM trials WHERE start_date >= DATE '2010-01-01' GROUP BY primary_intervention_type
+)
+ORDER BY trial_count DESC, intervention_type, primary_intervention_type IS NULL

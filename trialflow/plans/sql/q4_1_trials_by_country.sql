@@ -1,0 +1,5 @@
+SELECT l.country, count(DISTINCT l.nct_id) AS trial_count, count(*) AS site_count
+FROM locations l JOIN trials t ON t.nct_id = l.nct_id
+WHERE t.start_date >= DATE '2010-01-01' AND l.country IS NOT NULL
+GROUP BY l.country
+ORDER BY trial_count DESC, l.country
