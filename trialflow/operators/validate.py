@@ -185,6 +185,17 @@ def length_errors(ps: Column, nct_id: Column) -> Column:
     )
 
 
+def _once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Append ``exprs`` as columns computed exactly once per row.
+
+    The values come out of a one-row generator (``inline`` of a one-element
+    array).  A filter on a generator's output cannot be pushed beneath it, so the
+    optimizer never copies these large expressions into later filters and
+    projections; downstream operators only reference the resulting columns.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
+
+
 def validate_studies(studies: DataFrame) -> DataFrame:
     """Add ``valid``, ``reason``, the typed ``protocol`` struct and ``has_results``.
 
@@ -195,31 +206,34 @@ def validate_studies(studies: DataFrame) -> DataFrame:
     study = F.col("study")
     is_object = F.try_variant_get(study, "$", "map<string,variant>").isNotNull()
     has_id = F.coalesce(F.length("nct_id") >= 1, F.lit(False))
-    typed = F.try_variant_get(study, "$.protocolSection", PROTOCOL_SECTION_DDL)
-    staged = studies.withColumn(
-        "_pre",
-        F.when(~is_object, F.lit("not_object"))
+    flag = _at(study, "$.hasResults")
+    has_results = (
+        F.when(flag.isNull(), F.lit(False))
+        .when(F.is_variant_null(flag), F.lit(None).cast("boolean"))
+        .otherwise(F.try_variant_get(flag, "$", "boolean"))
+    )
+    checked = _once(
+        studies,
+        _pre=F.when(~is_object, F.lit("not_object"))
         .when(~has_id, F.lit("missing_id"))
         .when(type_errors(study), F.lit("bad_type")),
-    ).withColumn("_typed", F.when(F.col("_pre").isNull(), typed))
+        _typed=F.try_variant_get(study, "$.protocolSection", PROTOCOL_SECTION_DDL),
+        _has_results=has_results,
+    )
     reason = F.coalesce(
         F.col("_pre"),
-        F.when(F.col("_typed").isNull(), F.lit("bad_type")).when(
+        F.when(F.col("_typed").isNull() & is_object, F.lit("bad_type")).when(
             length_errors(F.col("_typed"), F.col("nct_id")), F.lit("too_long")
         ),
     )
-    flag = _at(study, "$.hasResults")
-    has_results = (
-        F.when(flag.isNull(), F.lit(False))
-        .when(F.is_variant_null(flag), F.lit(None).cast("boolean"))
-        .otherwise(F.try_variant_get(flag, "$", "boolean"))
-    )
-    return (
-        staged.withColumn("reason", reason)
-        .withColumn("valid", F.col("reason").isNull())
-        .withColumn("protocol", F.when(F.col("valid"), F.col("_typed")))
-        .withColumn("has_results", F.when(F.col("valid"), has_results))
-        .drop("_pre", "_typed")
+    decided = _once(checked, reason=reason)
+    valid = F.col("reason").isNull()
+    return decided.select(
+        *studies.columns,
+        "reason",
+        valid.alias("valid"),
+        F.when(valid, F.col("_typed")).alias("protocol"),
+        F.when(valid, F.col("_has_results")).alias("has_results"),
     )
 
 
