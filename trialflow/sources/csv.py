@@ -14,19 +14,8 @@ from pyspark.sql import functions as F
 
 from trialflow.session import hadoop_fs
 
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": "",
-    "lineSep": "\r\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-    "dateFormat": "yyyy-MM-dd",
-}
+LINE_END = "\r\n"
+_NEEDS_QUOTES = r'[,"\r\n]'
 
 
 def _quote(value: str) -> str:
@@ -35,25 +24,40 @@ def _quote(value: str) -> str:
     return value
 
 
+def csv_field(col: F.Column) -> F.Column:
+    """One CSV field: text as is, quoted (inner quotes doubled) only when needed;
+    null and empty both become nothing.  Decimals keep their scale, dates print as
+    ``YYYY-MM-DD``."""
+    text = F.coalesce(col.cast("string"), F.lit(""))
+    return F.when(text.rlike(_NEEDS_QUOTES), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+
+def csv_lines(report: DataFrame) -> DataFrame:
+    """The report's rows rendered as CSV lines (column ``value``), in report order."""
+    return report.select(F.concat_ws(",", *[csv_field(F.col(f"`{c}`")) for c in report.columns]).alias("value"))
+
+
 def write_report_csv(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
     """Write ``report`` as exactly one CSV file at ``path``; return ``(path, rows)``.
 
-    The report is already sorted and small (aggregated groups), so it is coalesced
-    to one partition, which keeps the sort order, written to a private staging
-    folder next to ``path``, and the single part file is then moved into place.
-    An existing file at ``path`` is replaced by the move.
+    Lines are rendered with column expressions (so embedded line breaks are kept
+    byte for byte).  Each line carries a key: 0 for the header, and for data
+    lines ``monotonically_increasing_id`` taken right after the report's sort,
+    which follows sort order across and within partitions.  The report is
+    aggregated and small, so it is gathered into one partition and sorted by that
+    key there.  The single part file is written to a private staging folder next
+    to ``path`` and then moved into place, replacing any file there.
     """
     fs, target = hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
     observed = Observation()
-    (
-        report.observe(observed, F.count(F.lit(1)).alias("rows"))
-        .coalesce(1)
-        .write.options(**CSV_OPTIONS)
-        .mode("errorifexists")
-        .csv(staging)
+    header = spark.createDataFrame([(",".join(_quote(c) for c in report.columns), 0)], "value string, _k bigint")
+    body = csv_lines(report.observe(observed, F.count(F.lit(1)).alias("rows"))).withColumn(
+        "_k", F.monotonically_increasing_id() + 1
     )
+    lines = header.unionByName(body).coalesce(1).sortWithinPartitions("_k").select("value")
+    lines.write.option("lineSep", LINE_END).mode("errorifexists").text(staging)
     rows = int(observed.get["rows"])
     _, staging_path = hadoop_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
@@ -62,18 +66,9 @@ def write_report_csv(spark: SparkSession, report: DataFrame, path: str) -> DataF
         fs.mkdirs(parent)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     rename_opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    rename_opts[0] = overwrite
-    if parts:
-        context.rename(parts[0], target, rename_opts)
-    else:
-        header = ",".join(_quote(c) for c in report.columns) + "\r\n"
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{staging}/header.csv")
-        stream = fs.create(tmp, True)
-        stream.write(bytearray(header.encode("utf-8")))
-        stream.close()
-        context.rename(tmp, target, rename_opts)
+    rename_opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(parts[0], target, rename_opts)
     fs.delete(staging_path, True)
     return spark.createDataFrame([(path, rows)], "path string, rows bigint")
 
