@@ -54,10 +54,11 @@ def _scalar_ok(x: Column, kind: str) -> Column:
 def _object_ok(x: Column) -> Column:
     """True when ``x`` is absent, JSON null, or an object.
 
-    The shallow cast to a map is cheap and, unlike ``schema_of_variant``, does not
-    walk the whole nested value.
+    A cast to an empty struct only checks the value's kind; unlike
+    ``schema_of_variant`` or a cast to a map it does not walk or copy the nested
+    value.
     """
-    return x.isNull() | F.is_variant_null(x) | F.try_variant_get(x, "$", "map<string,variant>").isNotNull()
+    return x.isNull() | F.is_variant_null(x) | F.try_variant_get(x, "$", "struct<>").isNotNull()
 
 
 def _array_of(v: Column, path: str, element_ok) -> Column:
@@ -204,7 +205,7 @@ def validate_studies(studies: DataFrame) -> DataFrame:
     ``has_results`` is false when the key is absent and null when it is JSON null.
     """
     study = F.col("study")
-    is_object = F.try_variant_get(study, "$", "map<string,variant>").isNotNull()
+    is_object = F.try_variant_get(study, "$", "struct<>").isNotNull()
     has_id = F.coalesce(F.length("nct_id") >= 1, F.lit(False))
     flag = _at(study, "$.hasResults")
     has_results = (
@@ -253,7 +254,7 @@ def require_id(studies: DataFrame) -> DataFrame:
     No trimming: an id with a leading space is kept, an empty one is not.
     """
     study = F.col("study")
-    keep = F.try_variant_get(study, "$", "map<string,variant>").isNotNull() & F.coalesce(
+    keep = F.try_variant_get(study, "$", "struct<>").isNotNull() & F.coalesce(
         F.length("nct_id") >= 1, F.lit(False)
     )
     return studies.filter(keep)

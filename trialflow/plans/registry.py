@@ -17,7 +17,7 @@ from trialflow.operators.normalize import RegistryTables, normalize_studies
 from trialflow.operators.quality import load_audit, table_counts
 from trialflow.operators.validate import quarantine, valid_studies, validate_studies
 from trialflow.sources.pages import parse_pages
-from trialflow.sources.tables import read_tables, write_table, write_tables
+from trialflow.sources.tables import read_tables, table_outputs, write_all
 
 
 @dataclass
@@ -60,7 +60,7 @@ def stage_validated(pages: DataFrame, path: str) -> None:
     """
     validated = validate_studies(parse_pages(pages))
     validated.select(
-        *STAGED_COLUMNS[:-1], F.when(~F.col("valid"), F.col("study_json")).alias("study_json")
+        *STAGED_COLUMNS[:-1], F.when(~F.col("valid"), F.to_json("study")).alias("study_json")
     ).write.mode("overwrite").parquet(path)
 
 
@@ -74,9 +74,11 @@ def run_load(spark: SparkSession, pages: DataFrame, dest: str) -> DataFrame:
     stage_validated(pages, staged_path)
     staged = spark.read.parquet(staged_path)
     plan = plan_from_validated(pages.select("page_file"), staged)
-    write_tables(plan.tables, dest)
-    write_table(plan.quarantine, f"{dest}/quarantine")
-    write_table(plan.audit, f"{dest}/load_audit")
+    outputs = table_outputs(plan.tables, dest) + [
+        ("quarantine", plan.quarantine, f"{dest}/quarantine"),
+        ("load_audit", plan.audit, f"{dest}/load_audit"),
+    ]
+    write_all(outputs)
     return written_counts(spark, dest)
 
 
