@@ -67,6 +67,8 @@ def oracle_queries() -> dict[str, str]:
         out[name] = f"WITH {load}\n{_expand(_read(name))}"
     for name in FEED_QUERIES:
         out[name] = f"WITH {feed}\n{_expand(_read(name))}"
+    out["stream_daily_update_counts"] = f"WITH {feed}\n{_read('stream_daily_update_counts')}"
+    out["stream_study_updates"] = out["apply_study_updates"]
     current = _expand(_read("apply_study_updates"))
     out["current_status_breakdown"] = (
         f"WITH {feed}, current_trials AS ({current})\n{_read('current_status_breakdown')}"

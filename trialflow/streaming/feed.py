@@ -13,10 +13,11 @@ nor repeats a delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialflow.operators import feed
+from trialflow.operators.sequence import sequence_neighbors
 from trialflow.plans.incremental import BatchLog
 
 CURRENT_DDL = (
@@ -88,10 +89,12 @@ def daily_counts_step(log: BatchLog, batch: DataFrame, batch_id: int) -> dict:
     fresh = fresh.persist()
     ided = feed.identified(fresh)
     prior = log.read("trial_max").groupBy("nct_id").agg(F.max("max_version").alias("prior"))
-    earlier = Window.partitionBy("nct_id").orderBy(*feed.ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
+    within = sequence_neighbors(
+        log.spark, ided, "nct_id", [F.col(c) for c in feed.ARRIVAL], [], max_date="version_date"
+    )
     flagged = (
-        ided.join(prior, "nct_id", "left")
-        .withColumn("newer_version_date", F.greatest(F.col("prior"), F.max("version_date").over(earlier)))
+        within.join(prior, "nct_id", "left")
+        .withColumn("newer_version_date", F.greatest(F.col("prior"), F.col("max_before")))
         .withColumn("late", feed.late_flag())
     )
     new_pairs = (
