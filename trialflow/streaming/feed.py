@@ -5,7 +5,8 @@ keyed by Spark's batch id, so a restart from the stream checkpoint neither loses
 nor repeats a delivery.
 
 * ``stream_study_updates`` upserts each batch into the current-trials table: a
-  repeated delivery or a late older version never replaces a newer row.
+  repeated delivery or a late older version never replaces a newer row.  Each
+  batch stores only its own rows; the table is their maximum by version.
 * ``stream_daily_update_counts`` counts deliveries, trials touched and late
   deliveries per arrival day.  Its state is append-only: delivery ids already
   seen, the newest version date per trial, and the (day, trial) pairs counted.
@@ -29,6 +30,7 @@ CURRENT_DDL = (
 )
 FEED_DDL = {
     "current": CURRENT_DDL,
+    "current_parts": CURRENT_DDL,
     "seen": "record_id bigint",
     "trial_max": "nct_id string, max_version date",
     "day_trials": "day date, nct_id string",
@@ -41,28 +43,51 @@ def record_stream(spark: SparkSession, folder: str, schema, files_per_batch: int
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _latest_current(log: BatchLog, before: int) -> DataFrame | None:
-    done = [b for b in log.committed() if b < before]
-    if not done:
-        return None
-    return log.spark.read.schema(CURRENT_DDL).parquet(log._path("current", done[-1]))
+# A full current table is written every this many batches; reads merge the
+# latest full table with the per-batch parts after it.
+COMPACT_EVERY = 16
+
+
+def _committed_current(log: BatchLog) -> DataFrame:
+    """The current-trials table over every committed batch.
+
+    The newest version per trial is a maximum by version key, which is associative:
+    the table equals the maximum over the latest compacted table and every later
+    batch's own newest rows, in any order.
+    """
+    done = log.committed()
+    compacted = [b for b in done if log.commit_info(b).get("compacted")]
+    base = compacted[-1] if compacted else None
+    reader = log.spark.read.schema(CURRENT_DDL)
+    parts = [log._path("current_parts", b) for b in done if base is None or b > base]
+    if base is not None:
+        parts.append(log._path("current", base))
+    if not parts:
+        return log.spark.createDataFrame([], CURRENT_DDL)
+    return feed.newest_per_trial(reader.parquet(*parts))
 
 
 def stream_study_updates(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str):
     """Start upserting the feed stream into the current-trials table under ``root``.
 
-    Each committed batch stores a full version of the table; the newest committed
-    version is the current table.
+    Each batch stores only its own newest row per trial, so a batch costs its own
+    size, not the table's; every ``COMPACT_EVERY`` batches a full table is written
+    so that reads stay short.  A repeated delivery or a late older version loses
+    to the stored newer row when the parts are merged.
     """
     log = BatchLog(spark, root, FEED_DDL)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id in log.committed():
             return
-        current = _latest_current(log, batch_id)
-        nxt = feed.apply_study_updates(batch) if current is None else feed.upsert_current(current, batch)
-        log.write("current", batch_id, nxt)
-        log.commit(batch_id, {"kind": "current"})
+        part = feed.apply_study_updates(batch)
+        log.write("current_parts", batch_id, part)
+        compact = (batch_id + 1) % COMPACT_EVERY == 0
+        if compact:
+            merged = _committed_current(log).unionByName(log.spark.read.schema(CURRENT_DDL).parquet(
+                log._path("current_parts", batch_id)))
+            log.write("current", batch_id, feed.newest_per_trial(merged))
+        log.commit(batch_id, {"kind": "current", "compacted": compact})
 
     return (
         stream.writeStream.foreachBatch(process)
@@ -73,11 +98,8 @@ def stream_study_updates(spark: SparkSession, stream: DataFrame, root: str, chec
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    log = BatchLog(spark, root, FEED_DDL)
-    latest = _latest_current(log, 1 << 62)
-    if latest is None:
-        return spark.createDataFrame([], CURRENT_DDL).select(*feed.CURRENT_COLUMNS)
-    return latest.select(*feed.CURRENT_COLUMNS)
+    """The current-trials table the stream under ``root`` has committed."""
+    return _committed_current(BatchLog(spark, root, FEED_DDL)).select(*feed.CURRENT_COLUMNS)
 
 
 def daily_counts_step(log: BatchLog, batch: DataFrame, batch_id: int) -> dict:
