@@ -49,3 +49,18 @@ def test_neighbors_inside_a_union(spark):
     other = spark.createDataFrame([("x", 999, None, None, None, None, True, True)], seq.schema)
     got = {r["pos"]: r["is_last"] for r in other.unionByName(seq).collect() if r["k"] != "x"}
     assert sorted(p for p, last in got.items() if last) == [59, 100]
+
+
+def test_running_totals_both_paths(spark, monkeypatch):
+    from trialflow.operators import ids
+
+    rows = [(f"p{i:04d}", (i * 7) % 13) for i in range(300)]
+    df = spark.createDataFrame(rows, "page string, n bigint")
+    expected, acc = {}, 0
+    for page, n in rows:
+        expected[page] = acc
+        acc += n
+    small = {r["page"]: r["off"] for r in ids.running_totals(df, "page", "n", "off").collect()}
+    monkeypatch.setattr(ids, "WINDOW_GROUPS", 10)
+    large = {r["page"]: r["off"] for r in ids.running_totals(df.repartition(4), "page", "n", "off").collect()}
+    assert small == expected == large

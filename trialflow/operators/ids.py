@@ -5,6 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Up to this many groups, running totals over the group table use one window
+# partition (a checked, bounded size); beyond it they use range slices.
+WINDOW_GROUPS = 100_000
+
+
+def running_totals(groups: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over all rows before this one in
+    ``order_col`` order (exclusive prefix sum; ``order_col`` must be unique).
+
+    The group table (one row per group) is kept in executor storage while it is
+    counted, so the count and the sums share one evaluation.  A small table takes
+    a single window partition; a large one is range partitioned and summed slice
+    by slice with the carried totals of earlier slices, so no single task holds it.
+    """
+    from pyspark import StorageLevel
+
+    from trialflow.operators.sequence import sequence_neighbors
+
+    spark = groups.sparkSession
+    stored = groups.persist(StorageLevel.MEMORY_AND_DISK)
+    if stored.count() <= WINDOW_GROUPS:
+        before = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return stored.withColumn(out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0)).cast("bigint"))
+    seq = sequence_neighbors(
+        spark, stored.withColumn("_all", F.lit(0)), "_all", [F.col(order_col)], [], sum_col=value_col
+    )
+    return seq.drop("_all", "is_first", "is_last").withColumnRenamed("sum_before", out_col)
+
 
 def assign_ids(df: DataFrame, order: list[str], id_col: str = "row_id") -> DataFrame:
     """Add ``id_col`` = 1-based rank of each row in the total order ``order``.
@@ -13,18 +41,12 @@ def assign_ids(df: DataFrame, order: list[str], id_col: str = "row_id") -> DataF
     list must be a total order.  A global ``row_number`` would pull every row into
     one task, so the rank is split in two: rows are numbered within their group
     (one task per group, groups are bounded by the page size), and each group's
-    offset is the running count of all earlier groups, computed over the small
-    table of per-group counts.  Only that table, one row per page, passes through
-    a single window partition.
+    offset is the running count of all earlier groups over the small table of
+    per-group counts (``running_totals``).
     """
     group, rest = order[0], order[1:]
     counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        group,
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
+    offsets = running_totals(counts, group, "_n", "_offset").select(group, "_offset")
     within = F.row_number().over(Window.partitionBy(group).orderBy(*rest)) if rest else F.lit(1)
     return (
         df.withColumn("_rn", within)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialflow.operators.normalize import RegistryTables
@@ -15,14 +15,15 @@ def load_audit(page_files: DataFrame, validated: DataFrame) -> DataFrame:
     """Loaded and skipped studies per page file, with the running loaded total.
 
     ``page_files`` lists every page (``page_file``), so pages holding an empty array
-    still get a row.  The running total is a window over the per-page counts, one
-    row per page, ordered by file name.
+    still get a row.  The running total is a prefix sum over the per-page counts,
+    one row per page, ordered by file name (``running_totals``).
     """
+    from trialflow.operators.ids import running_totals
+
     per_page = validated.groupBy("page_file").agg(
         F.count_if(F.col("valid")).alias("loaded"), F.count_if(~F.col("valid")).alias("skipped")
     )
-    running = Window.orderBy("page_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
+    counts = (
         page_files.select("page_file")
         .distinct()
         .join(per_page, "page_file", "left")
@@ -31,7 +32,9 @@ def load_audit(page_files: DataFrame, validated: DataFrame) -> DataFrame:
             F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
             F.coalesce("skipped", F.lit(0)).cast("bigint").alias("skipped"),
         )
-        .withColumn("running_loaded", F.sum("loaded").over(running).cast("bigint"))
+    )
+    return running_totals(counts, "page_file", "loaded", "_before").select(
+        "page_file", "loaded", "skipped", (F.col("_before") + F.col("loaded")).cast("bigint").alias("running_loaded")
     )
 
 

@@ -24,7 +24,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from trialflow.session import checkpoint_root
 
@@ -49,14 +49,16 @@ def sequence_neighbors(
     carry: list[str],
     max_date: str | None = None,
     partitions: int | None = None,
+    sum_col: str | None = None,
 ) -> DataFrame:
     """Add, per row, the neighbours in its key's order.
 
     For each column ``c`` in ``carry``: ``prev_c`` and ``next_c``, its value on the
     previous and next row of the same key.  ``is_first`` and ``is_last`` mark the
     key's first and last row.  With ``max_date`` (a date column), ``max_before`` is
-    the latest non-null date on earlier rows of the key.  ``order`` must make the
-    order within a key total.
+    the latest non-null date on earlier rows of the key.  With ``sum_col`` (a
+    numeric column), ``sum_before`` is its sum over earlier rows of the key.
+    ``order`` must make the order within a key total.
     """
     # Worker-side helpers are local functions, so they travel with the tasks and
     # the executors need no copy of this package.
@@ -80,6 +82,8 @@ def sequence_neighbors(
         .checkpoint()
     )
     fields = ["_slice", key, *carry] + ([max_date] if max_date and max_date not in carry else [])
+    if sum_col and sum_col not in fields:
+        fields.append(sum_col)
 
     summary_schema = StructType(
         [
@@ -88,6 +92,8 @@ def sequence_neighbors(
             StructField("last_key", ranged.schema[key].dataType, True),
             StructField("first_max", DoubleType(), True),
             StructField("last_max", DoubleType(), True),
+            StructField("first_sum", DoubleType(), True),
+            StructField("last_sum", DoubleType(), True),
             *[StructField(f"first_{c}", ranged.schema[c].dataType, True) for c in carry],
             *[StructField(f"last_{c}", ranged.schema[c].dataType, True) for c in carry],
         ]
@@ -109,6 +115,12 @@ def sequence_neighbors(
             row["last_max"] = days[part[key] == last[key]].max()
         else:
             row["first_max"] = row["last_max"] = float("nan")
+        if sum_col:
+            values = part[sum_col].astype("float64")
+            row["first_sum"] = float(values[part[key] == first[key]].sum())
+            row["last_sum"] = float(values[part[key] == last[key]].sum())
+        else:
+            row["first_sum"] = row["last_sum"] = 0.0
         for c in carry:
             row[f"first_{c}"] = first[c]
             row[f"last_{c}"] = last[c]
@@ -117,20 +129,23 @@ def sequence_neighbors(
     bounds = sorted(ranged.mapInPandas(summarise, summary_schema).collect(), key=lambda r: r["pid"])
 
     carry_in: dict[int, dict] = {}
-    running_key, running_max, running_last = None, None, None
+    running_key, running_max, running_last, running_sum = None, None, None, 0.0
     for i, b in enumerate(bounds):
         info = {}
         if running_key is not None and running_key == b["first_key"]:
             info["prev"] = running_last
             info["max"] = running_max
+            info["sum"] = running_sum
         if i + 1 < len(bounds) and bounds[i + 1]["first_key"] == b["last_key"]:
             info["next"] = {c: bounds[i + 1][f"first_{c}"] for c in carry}
         carry_in[b["pid"]] = info
         last_row = {c: b[f"last_{c}"] for c in carry}
         if b["first_key"] == b["last_key"] and "max" in info:
             running_max = _fmax(info["max"], b["first_max"])
+            running_sum = info["sum"] + b["first_sum"]
         else:
             running_max = b["last_max"]
+            running_sum = b["last_sum"]
         running_key, running_last = b["last_key"], last_row
 
     extra = []
@@ -140,6 +155,8 @@ def sequence_neighbors(
     extra += [StructField("is_first", BooleanType(), False), StructField("is_last", BooleanType(), False)]
     if max_date:
         extra.append(StructField("max_before", DateType(), True))
+    if sum_col:
+        extra.append(StructField("sum_before", LongType(), False))
     out_schema = StructType([f for f in ranged.schema.fields if f.name != "_slice"] + extra)
     columns = [c for c in ranged.columns if c != "_slice"]
 
@@ -181,6 +198,12 @@ def sequence_neighbors(
                 mask = part[key] == head_key
                 before[mask] = before[mask].fillna(info["max"]).clip(lower=info["max"])
             out["max_before"] = before.map(_date)
+        if sum_col:
+            values = part[sum_col].astype("int64")
+            before_sum = values.groupby(part[key], sort=False, dropna=False).cumsum() - values
+            if "sum" in info:
+                before_sum[part[key] == head_key] += int(info["sum"])
+            out["sum_before"] = before_sum.astype("int64")
         yield out
 
     return ranged.mapInPandas(stitch, out_schema)

@@ -18,11 +18,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialflow.operators.extract import explode_conditions, explode_locations, explode_sponsors, flatten_trials
-from trialflow.operators.ids import assign_ids
+from trialflow.operators.ids import assign_ids, running_totals
 from trialflow.operators.normalize import (
     RegistryTables,
     _first_mention_dimension,
@@ -180,17 +180,17 @@ def merge_pages(
     per_page = validated.groupBy("page_file").agg(
         F.count_if(F.col("valid")).alias("loaded"), F.count_if(~F.col("valid")).alias("skipped")
     )
-    running = Window.orderBy("page_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    audit = (
-        keys.join(per_page, "page_file", "left")
-        .select(
-            "page_file",
-            "page_key",
-            F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
-            F.coalesce("skipped", F.lit(0)).cast("bigint").alias("skipped"),
-        )
-        .withColumn("running_loaded", (F.sum("loaded").over(running) + F.lit(loaded_before)).cast("bigint"))
-        .drop("page_key")
+    counts = keys.join(per_page, "page_file", "left").select(
+        "page_file",
+        "page_key",
+        F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
+        F.coalesce("skipped", F.lit(0)).cast("bigint").alias("skipped"),
+    )
+    audit = running_totals(counts, "page_key", "loaded", "_before").select(
+        "page_file",
+        "loaded",
+        "skipped",
+        (F.col("_before") + F.col("loaded") + F.lit(loaded_before)).cast("bigint").alias("running_loaded"),
     )
     added = RegistryTables(
         trials=trials,
@@ -218,10 +218,12 @@ def apply_batch(
     stage_validated(new_pages.select("page_file", "body"), staged)
     validated = log.spark.read.parquet(staged)
     added = merge_pages(previous, new_pages, order_key, validated)
-    for name, df in added.items():
-        log.write(name, batch, df)
-    for name, df in (extras(previous, added) if extras else {}).items():
-        log.write(name, batch, df)
+    outputs = list(added.items()) + list((extras(previous, added) if extras else {}).items())
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for future in [pool.submit(log.write, name, batch, df) for name, df in outputs]:
+            future.result()
     pages = [r["page_file"] for r in new_pages.select("page_file").collect()]
     log.commit(batch, {"pages": sorted(pages)})
     return read_state(log, batch)
