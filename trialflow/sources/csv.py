@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialflow.session import hadoop_fs
@@ -41,7 +42,8 @@ def write_report_csv(spark: SparkSession, report: DataFrame, path: str) -> DataF
     """Write ``report`` as exactly one CSV file at ``path``; return ``(path, rows)``.
 
     Lines are rendered with column expressions (so embedded line breaks are kept
-    byte for byte).  Each line carries a key: 0 for the header, and for data
+    byte for byte) and held in executor storage while they are counted and
+    written, so the report is computed once.  Each line carries a key: 0 for the header, and for data
     lines ``monotonically_increasing_id`` taken right after the report's sort,
     which follows sort order across and within partitions.  The report is
     aggregated and small, so it is gathered into one partition and sorted by that
@@ -51,14 +53,16 @@ def write_report_csv(spark: SparkSession, report: DataFrame, path: str) -> DataF
     fs, target = hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-    observed = Observation()
     header = spark.createDataFrame([(",".join(_quote(c) for c in report.columns), 0)], "value string, _k bigint")
-    body = csv_lines(report.observe(observed, F.count(F.lit(1)).alias("rows"))).withColumn(
-        "_k", F.monotonically_increasing_id() + 1
+    body = csv_lines(report).withColumn("_k", F.monotonically_increasing_id() + 1).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    lines = header.unionByName(body).coalesce(1).sortWithinPartitions("_k").select("value")
-    lines.write.option("lineSep", LINE_END).mode("errorifexists").text(staging)
-    rows = int(observed.get["rows"])
+    try:
+        rows = body.count()
+        lines = header.unionByName(body).coalesce(1).sortWithinPartitions("_k").select("value")
+        lines.write.option("lineSep", LINE_END).mode("errorifexists").text(staging)
+    finally:
+        body.unpersist()
     _, staging_path = hadoop_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     parent = target.getParent()
