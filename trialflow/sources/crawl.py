@@ -14,7 +14,7 @@ the list on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialflow.sources.pages import unwrap_responses
@@ -38,17 +38,25 @@ def crawl_positions(spark: SparkSession, responses: DataFrame) -> DataFrame:
     """``(response_id, crawl_no, crawl_pos)`` of every call that counts in a crawl.
 
     Crawls are numbered by the time of their first call; each later call belongs
-    to the latest crawl started at or before it.  Assigning calls to crawls is a
-    window over call metadata (one row per call, a small fraction of the studies).
+    to the latest crawl started at or before it, so a call's crawl number is the
+    count of crawl starts up to it: a running total over call metadata (one row
+    per call), computed in one window only when that table is small and over range
+    slices otherwise.
     """
+    from trialflow.operators.ids import running_totals
+
     meta = call_metadata(responses)
-    by_time = Window.orderBy("requested_at", "response_id")
-    marked = meta.withColumn("_rn", F.row_number().over(by_time)).withColumn(
-        "crawl_no",
-        F.max(F.when(F.col("page_token").isNull(), F.col("_rn"))).over(
-            by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    ).drop("_rn")
+    keyed = meta.withColumn(
+        "_call_key",
+        F.concat(F.date_format("requested_at", "yyyyMMddHHmmssSSSSSS"), F.lit("|"),
+                 F.lpad(F.col("response_id").cast("string"), 20, "0")),
+    ).withColumn("_start", F.col("page_token").isNull().cast("bigint"))
+    marked = (
+        running_totals(keyed, "_call_key", "_start", "_starts_before")
+        .withColumn("crawl_no", F.col("_starts_before") + F.col("_start"))
+        .withColumn("crawl_no", F.when(F.col("crawl_no") > 0, F.col("crawl_no")))
+        .drop("_call_key", "_start", "_starts_before")
+    )
     tokened = marked.filter(F.col("page_token").isNotNull() & F.col("crawl_no").isNotNull())
     chosen = (
         tokened.filter("has_studies")
