@@ -217,6 +217,10 @@ q4_2_trials_by_us_state = _report("q4_2_trials_by_us_state")
 q4_3_geographic_reach_by_class = _report("q4_3_geographic_reach_by_class")
 
 
+def sponsor_trials_by_year(spark, source_dir):
+    return reports.sponsor_trials_by_year(_tables(spark, source_dir))
+
+
 def sponsor_completion_rates(spark, source_dir):
     return reports.sponsor_completion_rates(_tables(spark, source_dir), min_trials=1)
 

@@ -300,6 +300,26 @@ def q4_3_geographic_reach_by_class(t: RegistryTables, since: str = SINCE) -> Dat
     )
 
 
+def sponsor_trials_by_year(t: RegistryTables, since: str = SINCE, until: str = UNTIL) -> DataFrame:
+    """Lead-sponsor trial starts per year, for sponsor trend lines.
+
+    Lead links are unique per (trial, sponsor), so rows per (sponsor, year) count
+    distinct trials; they are reduced per ``sponsor_id`` before the join to names.
+    """
+    trials = window_trials(t.trials, since, until).select(
+        "nct_id", F.year("start_date").cast("int").alias("start_year")
+    )
+    per_sponsor = (
+        _lead_links(t).join(trials, "nct_id").groupBy("sponsor_id", "start_year")
+        .agg(F.count(F.lit(1)).alias("trial_count"))
+    )
+    return (
+        per_sponsor.join(t.sponsors, "sponsor_id")
+        .select("sponsor_name", "sponsor_class", "start_year", "trial_count")
+        .orderBy("sponsor_name", "start_year")
+    )
+
+
 # The dashboard reports under their fixed names (also the CSV file stems).
 REPORTS = {
     "q1_1_kpis": q1_1_kpis,
