@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialflow.llm import byte_pairs, exact_duplicates, languages, mixing, near_duplicates, queries
-from trialflow.llm.tables import matching, stored
+from trialflow.llm.tables import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled documents are written in."""
-    found = languages.identify_languages(docs, languages.learn_languages(docs.where(~queries.held_out())))
-    rejected = found.where(F.col("lang_pred") == languages.UNDETERMINED).select("doc_id")
-    return matching(docs, rejected, "left_anti", doc_id=docs["doc_id"])
+    return languages.drop_undetermined(docs, languages.learn_languages(docs.where(~queries.held_out())))
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

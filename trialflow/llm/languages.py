@@ -9,13 +9,12 @@ changes of language show up as spans.  A document's language is the one of most
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -161,37 +160,29 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
     return path
 
 
-def _identify(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    span = pa.struct([("lang", pa.string()), ("word", pa.int64()), ("words", pa.int64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: LanguageModel = shared.value
-        n = len(model.languages)
-        for batch in slices(batches, most=_SLICE_BYTES):
-            texts, words = _words(batch.column("text"))
-            langs, shares, spans = [], [], []
-            path = best_path(word_scores(texts, words, model), words.first) if n else np.zeros(len(words.starts), int)
-            for i, text in enumerate(batch.column("text")):
-                a, b = words.first[i : i + 2]
-                plain = words.starts[a:b]
-                if not n or a == b or texts.data[plain].min() >= 128 and not any(map(str.isalpha, text.as_py())):
-                    langs.append(UNDETERMINED), shares.append(0.0), spans.append([])
-                    continue
-                amount = np.bincount(path[a:b], words.ends[a:b] - plain, n)
-                langs.append(model.languages[int(amount.argmax())])
-                shares.append(float(amount.max() / amount.sum()))
-                at = np.flatnonzero(np.diff(path[a:b], prepend=-1))
-                sizes = np.diff(at, append=b - a)
-                spans.append([
-                    {"lang": model.languages[path[a + w]], "word": w, "words": m}
-                    for w, m in zip(at.tolist(), sizes.tolist(), strict=True)
-                ])
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "lang_pred": pa.array(langs, pa.string()),
-                "score": pa.array(shares, pa.float64()), "spans": pa.array(spans, pa.list_(span)),
-            })
-
-    return run
+def _labelled(batch: pa.RecordBatch, model: LanguageModel) -> tuple[list[str], list[float], list[list[dict]]]:
+    """Language, share of the letters and spans of each text in a batch."""
+    n = len(model.languages)
+    texts, words = _words(batch.column("text"))
+    langs, shares, spans = [], [], []
+    path = best_path(word_scores(texts, words, model), words.first) if n else np.zeros(len(words.starts), int)
+    for i, text in enumerate(batch.column("text")):
+        a, b = words.first[i : i + 2]
+        starts = words.starts[a:b]
+        if not n or a == b or texts.data[starts].min() >= 128 and not any(map(str.isalpha, text.as_py())):
+            langs.append(UNDETERMINED)
+            shares.append(0.0)
+            spans.append([])
+            continue
+        amount = np.bincount(path[a:b], words.ends[a:b] - starts, n)
+        langs.append(model.languages[int(amount.argmax())])
+        shares.append(float(amount.max() / amount.sum()))
+        at = np.flatnonzero(np.diff(path[a:b], prepend=-1))
+        spans.append([
+            {"lang": model.languages[path[a + w]], "word": w, "words": m}
+            for w, m in zip(at.tolist(), np.diff(at, append=b - a).tolist(), strict=True)
+        ])
+    return langs, shares, spans
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -207,6 +198,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - Columns other than ``doc_id`` and ``text`` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    span = pa.struct([("lang", pa.string()), ("word", pa.int64()), ("words", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=_SLICE_BYTES):
+            langs, shares, spans = _labelled(batch, shared.value)
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"), "lang_pred": pa.array(langs, pa.string()),
+                "score": pa.array(shares, pa.float64()), "spans": pa.array(spans, pa.list_(span)),
+            })
+
     return docs.select("doc_id", "text").mapInArrow(
-        _identify(shared), "doc_id long, lang_pred string, score double, spans array<struct<lang string, word long, words long>>"
+        run, "doc_id long, lang_pred string, score double, spans array<struct<lang string, word long, words long>>"
     )
+
+
+def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, all columns as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=_SLICE_BYTES):
+            yield batch.filter(pa.array([lang != UNDETERMINED for lang in _labelled(batch, shared.value)[0]]))
+
+    return docs.mapInArrow(run, docs.schema)
