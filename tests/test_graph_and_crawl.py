@@ -2,6 +2,7 @@ import json
 
 from trialflow.operators.graph import connected_components
 from trialflow.sources.crawl import crawl_positions
+from trialflow.sources.pages import parse_pages, unwrap_responses
 
 
 def _union_find(nodes, links):
@@ -38,30 +39,18 @@ def test_components_match_union_find(spark):
     assert {r["node"]: r["component"] for r in got.collect()} == _union_find(nodes, links)
 
 
-def _crawl_brute_force(calls):
-    """Follow tokens call by call, as a sequential crawler would."""
-    calls = sorted(calls, key=lambda c: (c[1], c[0]))
+def _walk(calls):
+    """Follow every crawl response by response: the first later answer to the token it names."""
+    calls = [(*c[:3], json.loads(c[3])) for c in sorted(calls, key=lambda c: (c[1], c[0]))]
+    calls = [c for c in calls if "studies" in c[3]]
     out = []
-    starts = [c for c in calls if c[2] is None]
-    for i, start in enumerate(starts):
-        end = starts[i + 1][1] if i + 1 < len(starts) else float("inf")
-        mine = [c for c in calls if start[1] <= c[1] < end or c is start]
-        body = json.loads(start[3]) if start[3] else {}
-        if "studies" not in body:
-            continue
-        pos, current = 0, (start, body)
-        while True:
-            out.append((current[0][0], pos))
-            b = current[1]
-            token = b.get("nextPageToken")
-            if not b.get("studies") or token is None:
-                break
-            cands = [c for c in mine if c[2] == token and "studies" in json.loads(c[3])]
-            if not cands:
-                break
-            chosen = max(cands, key=lambda c: (c[1], c[0]))
-            pos += 1
-            current = (chosen, json.loads(chosen[3]))
+    for crawl, start in enumerate([c for c in calls if c[2] is None], 1):
+        at, pos = start, 0
+        while at:
+            out.append((crawl, pos, at[0]))
+            token = at[3].get("nextPageToken") if at[3]["studies"] else None
+            later = [c for c in calls if token and c[2] == token and (c[1], c[0]) > (at[1], at[0])]
+            at, pos = (later[0] if later else None), pos + 1
     return sorted(out)
 
 
@@ -79,10 +68,28 @@ def test_crawl_order_matches_sequential_walk(spark):
         (5, 5, "zz", body(1, "t9")), (6, 6, "t3", body(2, "t4")), (7, 7, "t4", body(0, None)),
         (8, 10, None, err), (9, 11, None, body(1, "u1")), (10, 12, "u1", body(1, "u2")),
         (11, 13, "u1", body(1, "u2")), (12, 14, "u2", body(1, None)),
+        # Two crawls whose calls alternate; the second one uses a token of the first again.
+        (20, 20, None, body(1, "a1")), (21, 21, None, body(1, "b1")), (22, 22, "a1", body(1, "a2")),
+        (23, 23, "b1", body(1, "a1")), (24, 24, "a2", body(1, None)), (25, 25, "a1", body(1, "none")),
     ]
     df = spark.createDataFrame(
         [(i, t, tok, b) for i, t, tok, b in calls], "response_id bigint, requested_at bigint, page_token string, body string"
     )
     df = df.selectExpr("response_id", "timestamp_seconds(requested_at) as requested_at", "page_token", "body")
-    got = sorted((r["response_id"], r["crawl_pos"]) for r in crawl_positions(spark, df).collect())
-    assert got == _crawl_brute_force(calls)
+    got = sorted((r["crawl_no"], r["crawl_pos"], r["response_id"]) for r in crawl_positions(spark, df).collect())
+    assert got == _walk(calls)
+    assert [r for _, _, r in got if r >= 20] == [20, 22, 24, 21, 23, 25]
+
+
+def test_components_of_a_long_chain(spark):
+    nodes = spark.range(3000).withColumnRenamed("id", "node")
+    links = nodes.selectExpr("node", "explode(array(node, node + 1)) as key")
+    assert connected_components(nodes, links).select("component").distinct().collect() == [(0,)]
+
+
+def test_repeated_json_keys_lose_nothing(spark):
+    study = '{"protocolSection": {"identificationModule": {"nctId": "N0", "nctId": "N1"}}}'
+    pages = spark.createDataFrame([("page_0001.json", f"[{study}]")], "page_file string, body string")
+    assert [r.nct_id for r in parse_pages(pages).collect()] == ["N1"]
+    calls = spark.createDataFrame([(1, f'{{"studies": [{study}, {study}]}}')], "response_id bigint, body string")
+    assert [(r.study_pos, r.nct_id) for r in unwrap_responses(calls).collect()] == [(0, "N1"), (1, "N1")]

@@ -5,33 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this many groups, running totals over the group table use one window
-# partition (a checked, bounded size); beyond it they use range slices.
-WINDOW_GROUPS = 100_000
-
 
 def running_totals(groups: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over all rows before this one in
     ``order_col`` order (exclusive prefix sum; ``order_col`` must be unique).
 
-    The group table (one row per group) is kept in executor storage while it is
-    counted, so the count and the sums share one evaluation.  A small table takes
-    a single window partition; a large one is range partitioned and summed slice
-    by slice with the carried totals of earlier slices, so no single task holds it.
+    ``groups`` has one short row per page file, each of which stands for up to 1,000
+    studies, so one window partition holds them all: a billion studies are a million rows.
     """
-    from pyspark import StorageLevel
-
-    from trialflow.operators.sequence import sequence_neighbors
-
-    spark = groups.sparkSession
-    stored = groups.persist(StorageLevel.MEMORY_AND_DISK)
-    if stored.count() <= WINDOW_GROUPS:
-        before = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        return stored.withColumn(out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0)).cast("bigint"))
-    seq = sequence_neighbors(
-        spark, stored.withColumn("_all", F.lit(0)), "_all", [F.col(order_col)], [], sum_col=value_col
-    )
-    return seq.drop("_all", "is_first", "is_last").withColumnRenamed("sum_before", out_col)
+    before = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return groups.withColumn(out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0)).cast("bigint"))
 
 
 def assign_ids(df: DataFrame, order: list[str], id_col: str = "row_id") -> DataFrame:

@@ -466,15 +466,18 @@ def condition_name_clusters(spark, source_dir):
 # ------------------------------------------------------- incremental loads
 def merge_new_pages(spark, source_dir, cut=None):
     """Load the pages saved before ``cut`` (default: the median save time), then
-    merge the later pages into the stored tables; counts after the merge."""
+    merge the later pages into the stored tables; counts after the merge.
+
+    ``cut`` is a ``datetime`` or seconds since 1970."""
     from trialflow.plans import incremental as inc
 
     all_pages = source(spark, source_dir, "registry_pages").select("page_file", "saved_at", "body")
     if cut is None:
         cut = all_pages.agg(F.median(F.col("saved_at").cast("timestamp").cast("double"))).first()[0]
     at = F.col("saved_at").cast("timestamp").cast("double")
+    cut = F.lit(cut).cast("timestamp").cast("double")
     log = inc.BatchLog(spark, job_dir(spark, "merge_new_pages"))
-    before = inc.apply_batch(log, 0, all_pages.filter(at < F.lit(cut)))
-    after = inc.apply_batch(log, 1, all_pages.filter(at >= F.lit(cut)))
+    before = inc.apply_batch(log, 0, all_pages.filter(at < cut))
+    after = inc.apply_batch(log, 1, all_pages.filter(at >= cut))
     names = ["trials", "sponsors", "conditions", "locations", "trial_sponsors", "trial_conditions", "quarantine"]
     return inc.state_counts(after, before, names)

@@ -17,10 +17,7 @@ LOAD_QUERIES = [
     "validate_studies", "flatten_trials", "explode_sponsors", "explode_conditions", "explode_locations",
     "dedupe_trials", "build_sponsors", "build_conditions", "link_sponsors", "link_conditions", "build_locations",
     "assign_ids", "load_audit", "load_summary", "repeated_studies", "sponsor_class_conflicts",
-    "sponsor_name_variants", "q1_1_kpis", "q1_2_trials_over_time", "q1_3_status_breakdown",
-    "q2_1_class_completion_rates", "q2_2_top_20_sponsors", "q2_3_duration_by_class", "q3_1_top_25_conditions",
-    "q3_2_intervention_types", "q3_3_intervention_over_time", "q4_1_trials_by_country", "q4_2_trials_by_us_state",
-    "q4_3_geographic_reach_by_class", "sponsor_completion_rates", "sponsor_trials_by_year",
+    "sponsor_name_variants", "sponsor_trials_by_year",
 ]
 # Queries answered by the feed chain over study_records.
 FEED_QUERIES = ["dedupe_study_records", "late_deliveries", "status_transitions", "trial_version_history",

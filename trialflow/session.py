@@ -29,6 +29,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, the last value counting, instead of rejecting the whole text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused output folder for one run of the job ``name``."""
     return f"{checkpoint_root(spark).rstrip('/')}/trialflow/{name}-{uuid.uuid4().hex[:12]}"

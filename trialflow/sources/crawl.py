@@ -1,108 +1,84 @@
 """Crawl order of landed search responses.
 
-A crawl starts with a call without page token and follows each response's
-``nextPageToken`` to the call that sent it.  Retries repeat a token; the latest
-call with a ``studies`` array counts.  A crawl ends at a missing token, a token no
-call carries, or an empty page.
-
-The token chain is a linked list, so positions are found by pointer doubling:
-after round ``k`` every call within ``2^k`` steps of its crawl's start is placed,
-using a jump table that doubles its reach each round.  That is ``log2`` of the
-crawl length in rounds of distributed joins over call metadata, never a walk of
-the list on one machine.
+A crawl starts with a successful call without page token.  Its next response is the first
+later one that was asked for with the token it got, whatever calls of other crawls lie
+between, so crawls may overlap.  A crawl ends at a missing token, a token that no later
+response carries, or an empty page.
+
+The token chain is a linked list, so positions are found by pointer doubling: after round
+``k`` every response within ``2^k`` steps of a crawl's start is placed, using a jump table
+that doubles its reach each round.  That is ``log2`` of the crawl length in rounds of
+distributed joins over call metadata, never a walk of the list on one machine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trialflow.session import accept_repeated_keys, checkpoint_root
 from trialflow.sources.pages import unwrap_responses
 
 
 def call_metadata(responses: DataFrame) -> DataFrame:
-    """Per call: id, time, token sent, studies present and count, next token."""
+    """Per successful call: id, time, token sent, number of studies and next token."""
+    accept_repeated_keys(responses.sparkSession)
     body = F.try_parse_json(F.col("body"))
     studies = F.try_variant_get(body, "$.studies", "array<variant>")
     return responses.select(
         "response_id",
         "requested_at",
         "page_token",
-        studies.isNotNull().alias("has_studies"),
-        F.coalesce(F.size(studies), F.lit(0)).alias("n_studies"),
+        F.size(studies).alias("n_studies"),
         F.try_variant_get(body, "$.nextPageToken", "string").alias("next_token"),
-    )
+    ).filter("n_studies >= 0")
 
 
-def crawl_positions(spark: SparkSession, responses: DataFrame) -> DataFrame:
-    """``(response_id, crawl_no, crawl_pos)`` of every call that counts in a crawl.
+def next_responses(calls: DataFrame) -> DataFrame:
+    """``(response_id, target)``: the first later response to the token each response names.
 
-    Crawls are numbered by the time of their first call; each later call belongs
-    to the latest crawl started at or before it, so a call's crawl number is the
-    count of crawl starts up to it: a running total over call metadata (one row
-    per call), computed in one window only when that table is small and over range
-    slices otherwise.
+    Responses that name a token and those that were asked for with it are sorted together per
+    token, so the next one is a single look ahead.
     """
-    from trialflow.operators.ids import running_totals
-
-    meta = call_metadata(responses)
-    keyed = meta.withColumn(
-        "_call_key",
-        F.concat(F.date_format("requested_at", "yyyyMMddHHmmssSSSSSS"), F.lit("|"),
-                 F.lpad(F.col("response_id").cast("string"), 20, "0")),
-    ).withColumn("_start", F.col("page_token").isNull().cast("bigint"))
-    marked = (
-        running_totals(keyed, "_call_key", "_start", "_starts_before")
-        .withColumn("crawl_no", F.col("_starts_before") + F.col("_start"))
-        .withColumn("crawl_no", F.when(F.col("crawl_no") > 0, F.col("crawl_no")))
-        .drop("_call_key", "_start", "_starts_before")
-    )
-    tokened = marked.filter(F.col("page_token").isNotNull() & F.col("crawl_no").isNotNull())
-    chosen = (
-        tokened.filter("has_studies")
-        .groupBy("crawl_no", "page_token")
-        .agg(F.max_by("response_id", F.struct("requested_at", "response_id")).alias("response_id"))
-    )
-    nodes = marked.join(chosen.select("response_id"), "response_id", "left_semi").unionByName(
-        marked.filter(F.col("page_token").isNull() & F.col("has_studies"))
+    at = ["requested_at", "response_id"]
+    named = calls.filter((F.col("n_studies") > 0) & F.col("next_token").isNotNull())
+    events = named.select(*at, F.col("next_token").alias("token"), F.lit(None).cast("bigint").alias("answer")).unionByName(
+        calls.filter(F.col("page_token").isNotNull()).select(
+            *at, F.col("page_token").alias("token"), F.col("response_id").alias("answer")
+        )
     )
-    succ = (
-        nodes.filter((F.col("n_studies") > 0) & F.col("next_token").isNotNull())
-        .select("response_id", "crawl_no", F.col("next_token").alias("page_token"))
-        .join(chosen.withColumnRenamed("response_id", "target"), ["crawl_no", "page_token"])
+    ahead = Window.partitionBy("token").orderBy(*at, F.col("answer").isNull()).rowsBetween(1, Window.unboundedFollowing)
+    return (
+        events.withColumn("target", F.first("answer", ignorenulls=True).over(ahead))
+        .filter(F.col("answer").isNull() & F.col("target").isNotNull())
         .select("response_id", "target")
     )
+
+
+def crawl_positions(spark: SparkSession, responses: DataFrame) -> DataFrame:
+    """``(response_id, crawl_no, crawl_pos)`` for every response of every crawl.
+
+    Crawls are numbered from 1 in the order of their first calls.  A response that two crawls
+    reach has a row for each.
+    """
+    checkpoint_root(spark)
+    calls = call_metadata(responses).checkpoint()
+    # One row per crawl, so a single window partition holds them.
+    order = Window.orderBy("requested_at", "response_id")
     placed = (
-        marked.filter(F.col("page_token").isNull() & F.col("has_studies"))
-        .select("response_id", "crawl_no", F.lit(0).cast("bigint").alias("crawl_pos"))
+        calls.filter(F.col("page_token").isNull())
+        .select("response_id", F.row_number().over(order).cast("bigint").alias("crawl_no"),
+                F.lit(0).cast("bigint").alias("crawl_pos"))
         .checkpoint()
     )
-    jump = succ.checkpoint()
-    step = 1
-    count = placed.count()
-    while True:
-        reached = (
-            placed.join(jump, "response_id")
-            .select(F.col("target").alias("response_id"), "crawl_no", (F.col("crawl_pos") + step).alias("crawl_pos"))
-        )
-        grown = (
-            placed.unionByName(reached)
-            .groupBy("response_id")
-            .agg(F.min_by(F.struct("crawl_no", "crawl_pos"), "crawl_pos").alias("p"))
-            .select("response_id", F.col("p")["crawl_no"].alias("crawl_no"), F.col("p")["crawl_pos"].alias("crawl_pos"))
-            .checkpoint()
-        )
-        new_count = grown.count()
-        placed = grown
-        if new_count == count:
-            break
-        count = new_count
-        a, b = jump.alias("a"), jump.alias("b")
-        jump = (
-            a.join(b, F.col("a.target") == F.col("b.response_id"))
-            .select(F.col("a.response_id").alias("response_id"), F.col("b.target").alias("target"))
-            .checkpoint()
+    jump, step = next_responses(calls).checkpoint(), 1
+    while not jump.isEmpty():
+        reached = placed.join(jump, "response_id").select(
+            F.col("target").alias("response_id"), "crawl_no", (F.col("crawl_pos") + step).alias("crawl_pos")
         )
+        placed = placed.unionByName(reached).checkpoint()
+        onward = jump.select(F.col("response_id").alias("target"), F.col("target").alias("beyond"))
+        jump = jump.join(onward, "target").select("response_id", F.col("beyond").alias("target")).checkpoint()
         step *= 2
     return placed
 

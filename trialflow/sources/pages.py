@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialflow.session import accept_repeated_keys
 
 NCT_ID_PATH = "$.protocolSection.identificationModule.nctId"
 PAGE_GLOB = "page_*.json"
@@ -30,6 +31,7 @@ def parse_pages(pages: DataFrame, file_col: str = "page_file", body_col: str = "
     the unit of landing, so a damaged one means the landing itself went wrong.
     Each page is parsed inside one task; pages are bounded by the page size.
     """
+    accept_repeated_keys(pages.sparkSession)
     body = F.parse_json(F.col(body_col))
     arr = F.try_variant_get(body, "$", "array<variant>")
     checked = F.when(
@@ -68,6 +70,7 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
     ``next_page_token`` (null when absent), ``nct_id``, ``study_json`` and ``study``.
     Error bodies and bodies without a ``studies`` array give no rows.
     """
+    accept_repeated_keys(responses.sparkSession)
     body = F.try_parse_json(F.col("body"))
     return (
         responses.select(

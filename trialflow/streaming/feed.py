@@ -31,7 +31,7 @@ CURRENT_DDL = (
 FEED_DDL = {
     "current": CURRENT_DDL,
     "current_parts": CURRENT_DDL,
-    "seen": "record_id bigint",
+    "seen": "record_id bigint, day date",
     "trial_max": "nct_id string, max_version date",
     "day_trials": "day date, nct_id string",
     "day_parts": "day date, deliveries bigint, trials bigint, late bigint",
@@ -103,12 +103,16 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_counts_step(log: BatchLog, batch: DataFrame, batch_id: int) -> dict:
-    """The state rows one feed batch adds to the daily counts."""
-    seen = log.read("seen")
-    fresh = feed.deliveries(batch).join(seen, "record_id", "left_anti").select(
-        "record_id", "received_at", "nct_id", "version_date", F.to_date("received_at").alias("day")
-    )
-    fresh = fresh.persist()
+    """The state rows one feed batch adds to the daily counts.
+
+    Copies of a delivery arrive at the same time, so only ids seen on the batch's own days are read.
+    """
+    day = F.to_date("received_at")
+    first, last = batch.agg(F.min(day), F.max(day)).first()
+    seen = log.read("seen").filter(F.col("day").between(F.lit(first), F.lit(last)))
+    fresh = feed.deliveries(batch).join(seen.select("record_id"), "record_id", "left_anti").select(
+        "record_id", "received_at", "nct_id", "version_date", day.alias("day")
+    ).checkpoint()
     ided = feed.identified(fresh)
     prior = log.read("trial_max").groupBy("nct_id").agg(F.max("max_version").alias("prior"))
     within = sequence_neighbors(
@@ -131,7 +135,7 @@ def daily_counts_step(log: BatchLog, batch: DataFrame, batch_id: int) -> dict:
         .select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("deliveries", "trials", "late")])
     )
     return {
-        "seen": fresh.select("record_id"),
+        "seen": fresh.select("record_id", "day"),
         "trial_max": ided.groupBy("nct_id").agg(F.max("version_date").alias("max_version")),
         "day_trials": new_pairs,
         "day_parts": parts,
