@@ -1,15 +1,10 @@
-"""Clusters of free-text condition strings that name the same disease.
+"""Clusters of condition strings that name the same disease.
 
-Each condition string emits matching keys:
-
-* its normalised form: lower case, parenthesised qualifiers and leading
-  disease-course modifiers removed, punctuation folded to spaces;
-* the initialism of that form, when it has at least three words
-  ("Non-small Cell Lung Cancer" gives "nsclc");
-* for a short single word such as "NSCLC", the word itself as an initialism.
-
-Strings sharing a key are linked, and clusters are the connected components of
-the string-key graph, so no pair list per key is ever built.
+A name is reduced to the set of words that tell diseases apart: case, punctuation, word
+order, fill words and words for the course or stage of a disease don't count, and the common
+words for a tumour are one.  An abbreviation joins the disease whose words begin with its
+letters, but only if it occurs as a name itself and exactly one disease fits it; long names
+that merely share their initials stay apart.
 """
 
 from __future__ import annotations
@@ -17,60 +12,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialflow.operators.graph import connected_components
-
-# Leading words that describe the course or extent of a disease, not the disease.
-COURSE_MODIFIERS = [
-    "metastatic", "recurrent", "advanced", "refractory", "relapsed", "locally", "newly", "diagnosed",
-    "unresectable", "progressive", "early", "late", "stage", "resectable", "persistent", "primary",
+# Words that describe the course, extent or stage of a disease, not the disease.
+COURSE_WORDS = [
+    "metastatic", "recurrent", "advanced", "refractory", "relapsed", "locally", "newly", "diagnosed", "unresectable",
+    "progressive", "early", "late", "stage", "resectable", "persistent", "primary", "i", "ii", "iii", "iv",
+    "iia", "iib", "iiia", "iiib", "iva", "ivb",
 ]
+FILL_WORDS = ["of", "the", "in", "and", "or", "with", "a", "an"]
+# Words used alike for malignant tumours in general.
+TUMOUR_WORDS = ["cancers", "carcinoma", "carcinomas", "neoplasm", "neoplasms", "tumor", "tumors", "tumour", "tumours"]
 
 
-def normalised_condition(name: Column) -> Column:
-    s = F.lower(name)
-    s = F.regexp_replace(s, r"\([^)]*\)", " ")
-    s = F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")
-    s = F.trim(F.regexp_replace(s, r"\s+", " "))
-    modifiers = "|".join(COURSE_MODIFIERS)
-    s = F.regexp_replace(s, rf"^((?:{modifiers}|i|ii|iii|iv|and|or)\s+)+", "")
-    return F.trim(s)
-
-
-def initialism(normal: Column) -> Column:
-    words = F.filter(F.split(normal, " "), lambda w: F.length(w) > 0)
-    letters = F.array_join(F.transform(words, lambda w: F.substring(w, 1, 1)), "")
-    # Hyphenated prefixes such as "non-small" split into two words above, so their
-    # letters both count, as in the usual abbreviation.
-    return F.when(F.size(words) >= 3, letters)
-
-
-def condition_keys(conditions: DataFrame) -> DataFrame:
-    """``(node, key)`` links from condition ids to their matching keys."""
-    normal = normalised_condition(F.col("condition_name"))
-    single = F.when(~normal.contains(" ") & (F.length(normal).between(3, 8)), F.concat(F.lit("i:"), normal))
-    keyed = conditions.select(
-        F.col("condition_id").alias("node"),
-        F.array(
-            F.when(F.length(normal) > 0, F.concat(F.lit("n:"), normal)),
-            F.concat(F.lit("i:"), initialism(normal)),
-            single,
-        ).alias("keys"),
-    )
-    return keyed.select("node", F.explode("keys").alias("key")).filter(F.col("key").isNotNull())
+def disease_words(name: Column) -> Column:
+    """The telling words of a condition string in their order, without what stands in brackets."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(name), r"\([^)]*\)", " "), r"[^\p{L}\p{N}]+", " ")
+    words = F.filter(F.split(plain, " "), lambda w: (w != "") & ~w.isin(*COURSE_WORDS, *FILL_WORDS))
+    return F.transform(words, lambda w: F.when(w.isin(*TUMOUR_WORDS), "cancer").otherwise(w))
 
 
 def condition_name_clusters(conditions: DataFrame) -> DataFrame:
-    """Every condition string with its cluster (smallest member id) and cluster size."""
-    comp = connected_components(conditions.select(F.col("condition_id").alias("node")), condition_keys(conditions))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        conditions.join(comp.withColumnRenamed("node", "condition_id"), "condition_id")
-        .join(sizes, "component")
-        .select(
-            "condition_id",
-            "condition_name",
-            normalised_condition(F.col("condition_name")).alias("normalised_name"),
-            F.col("component").alias("cluster_id"),
-            "cluster_size",
-        )
+    """Every condition string with its cluster (smallest member id) and cluster size.
+
+    A string without telling words is a cluster of its own.
+    """
+    words = disease_words(F.col("condition_name"))
+    named = conditions.select(
+        "condition_id", "condition_name", F.array_join(words, " ").alias("normalised_name"),
+        F.array_join(F.array_sort(F.array_distinct(words)), " ").alias("disease"),
+        F.when(F.size(words) >= 3, F.array_join(F.transform(words, lambda w: F.substring(w, 1, 1)), "")).alias("initials"),
+    )
+    expansions = (
+        named.filter("initials is not null").groupBy(F.col("initials").alias("abbreviation"))
+        .agg(F.min("disease").alias("long_form"), F.max("disease").alias("other"))
+        .filter("long_form = other").drop("other")
+    )
+    disease = F.coalesce("long_form", F.when(F.col("disease") != "", F.col("disease")),
+                         F.concat(F.lit("#"), F.col("condition_id").cast("string")))
+    placed = named.join(expansions, named["normalised_name"] == expansions["abbreviation"], "left").withColumn("disease", disease)
+    clusters = placed.groupBy("disease").agg(
+        F.min("condition_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
+    )
+    return placed.join(clusters, "disease").select(
+        "condition_id", "condition_name", "normalised_name", "cluster_id", "cluster_size"
     )
