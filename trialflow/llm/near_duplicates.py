@@ -107,6 +107,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"),
             "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
+            "short": pa.array([np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets], pa.binary()),
         })
 
 
@@ -125,13 +126,14 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a left block, one similar node of each other component in the right block."""
     for batch in batches:
-        found: list[tuple[int, int]] = []
-        for row in batch.to_pylist():
-            left, right = ([np.frombuffer(m["shingles"], np.uint64) for m in row[side]] for side in ("outer", "inner"))
+        first: dict[tuple[int, int], int] = {}
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1).to_pylist()[0]
+            left, right = ([np.frombuffer(m["short"], np.uint32) for m in row[side]] for side in ("outer", "inner"))
             for i, j in zip(*_similar(left, right), strict=True):
-                if row["outer"][i]["component"] != row["inner"][j]["component"]:
-                    found.append((row["outer"][i], row["inner"][j]))
-        first = {(a["node"], b["component"]): b["node"] for a, b in reversed(found)}
+                a, b = row["outer"][i], row["inner"][j]
+                if a["component"] != b["component"]:
+                    first.setdefault((a["node"], b["component"]), b["node"])
         yield pa.record_batch({
             "a": pa.array([a for a, _ in first], pa.int64()), "b": pa.array(list(first.values()), pa.int64())
         })
@@ -201,7 +203,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = members.where("node > pivot").groupBy(F.col("node").alias("a")).agg(F.min("pivot").alias("b"))
     linked_nodes = stored(members.select("node").distinct(), "near-duplicate-linked")
     texts = matching(docs, linked_nodes, node=F.col("doc_id"))
-    sets = stored(texts.mapInArrow(_sets, "doc_id long, shingles binary"), "near-duplicate-sets")
+    sets = stored(texts.mapInArrow(_sets, "doc_id long, shingles binary, short binary"), "near-duplicate-sets")
 
     links = _confirmed(stars, sets)
     links = links.union(_links_across(members.drop("pivot"), _components(linked_nodes, links), sets))
@@ -218,6 +220,7 @@ def _links_across(members: DataFrame, components: DataFrame, sets: DataFrame) ->
     """Links between nodes that share a bucket but not yet a component.
 
     Only buckets with several components matter, and in them only nodes outside the largest.
+    Blocks carry 32 bits of every shingle's hash; what they find is confirmed on the full ones.
     """
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     placed = stored(members.join(components.join(sizes, "component"), "node"), "near-duplicate-placed")
@@ -229,28 +232,22 @@ def _links_across(members: DataFrame, components: DataFrame, sets: DataFrame) ->
     placed = (
         placed.join(split, "bucket")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .join(sets.withColumnRenamed("doc_id", "node"), "node")
+        .join(sets.select(F.col("doc_id").alias("node"), "short"), "node")
     )
-    member = F.struct("node", "component", "shingles")
-    blocks = stored(
-        placed.groupBy("bucket", "block").agg(
-            F.collect_list(F.when(F.col("component") != F.col("main"), member)).alias("outer"),
-            F.collect_list(member).alias("inner"),
-        ),
-        "near-duplicate-blocks",
-    )
-    outer = blocks.where(F.size("outer") > 0).select("bucket", "outer")
-    return stored(
+    member = F.struct("node", "component", "short", (F.col("component") != F.col("main")).alias("outside"))
+    blocks = stored(placed.groupBy("bucket", "block").agg(F.collect_list(member).alias("inner")), "near-duplicate-blocks")
+    outer = blocks.select("bucket", F.filter("inner", lambda m: m["outside"]).alias("outer")).where(F.size("outer") > 0)
+    found = (
         outer.join(blocks.select("bucket", "inner"), "bucket").select("outer", "inner")
-        .mapInArrow(_link_blocks, "a long, b long"),
-        "near-duplicate-links",
+        .mapInArrow(_link_blocks, "a long, b long")
     )
+    return _confirmed(stored(found.distinct(), "near-duplicate-found"), sets)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component of near copies, all columns as they are.
 
-    Rows that repeat a kept ``doc_id`` all stay unless their texts are equal, too.
+    Rows that repeat a ``doc_id`` all stay if one of them does.
     """
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
     return matching(docs, dropped, "left_anti", doc_id=docs["doc_id"])
