@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from trialflow.llm.texts import mix, slices, span_hashes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 150_000
 
 _DIRECT = np.uint64(1 << 62)
 _SPLIT = regex.compile(SPLIT_PATTERN)
@@ -103,6 +103,7 @@ class BytePairs:
         self.vocabulary = list(self.ranks)
         self.table = PerfectHash(self.vocabulary)
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Ids of a piece that is no token itself: merges in order of rank, leftmost first.
@@ -137,10 +138,19 @@ class BytePairs:
         return tuple([rank_of(piece[i:end]) for i, end in enumerate(ends) if end])
 
     def learn(self, stretches: set[str]) -> None:
-        """Adds the ids of stretches of text, each split by the pattern on its own."""
+        """Adds the ids of stretches of text, each split by the pattern on its own.
+
+        Beyond ``KEPT_PIECES`` stretches a new table begins; what recurs moves into it from the
+        last one, so frequent stretches stay and rare ones go.
+        """
         if len(self.known) > KEPT_PIECES:
-            self.known = {}
-        new = [s for s in stretches if s not in self.known]
+            self.known, self.older = {}, self.known
+        new = []
+        for stretch in stretches - self.known.keys():
+            if (ids := self.older.get(stretch)) is None:
+                new.append(stretch)
+            else:
+                self.known[stretch] = ids
         if not new:
             return
         split = [[p.encode() for p in _SPLIT.findall(s)] for s in new]

@@ -26,7 +26,7 @@ FEATURE_BITS = 16
 SWITCH_PENALTY = 10.0
 RARE_SCRIPT = 0.001
 TRAINING_DOCUMENTS = 20_000
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
 
 #: First code points of letter ranges: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic and other South Asian
 #: scripts, Thai, Lao and Tibetan, Georgian, Hangul letters, further scripts, kana, Han, Hangul syllables, the rest.
