@@ -1,6 +1,6 @@
 import json
 
-from trialflow.operators.graph import connected_components
+from trialflow.operators.graph import connected_components, sponsor_collaboration_components
 from trialflow.sources.crawl import crawl_positions
 from trialflow.sources.pages import parse_pages, unwrap_responses
 
@@ -93,3 +93,10 @@ def test_repeated_json_keys_lose_nothing(spark):
     assert [r.nct_id for r in parse_pages(pages).collect()] == ["N1"]
     calls = spark.createDataFrame([(1, f'{{"studies": [{study}, {study}]}}')], "response_id bigint, body string")
     assert [(r.study_pos, r.nct_id) for r in unwrap_responses(calls).collect()] == [(0, "N1"), (1, "N1")]
+
+
+def test_sponsors_that_share_trials_form_a_network(spark):
+    sponsors = spark.createDataFrame([(1,), (2,), (3,), (4,)], "sponsor_id bigint")
+    links = spark.createDataFrame([("T1", 1), ("T1", 3), ("T2", 3), ("T2", 4), ("T3", 2)], "nct_id string, sponsor_id bigint")
+    got = sponsor_collaboration_components(sponsors, links).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 3), (2, 2, 1), (3, 1, 3), (4, 1, 3)]
