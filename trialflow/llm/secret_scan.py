@@ -138,9 +138,9 @@ def secret_digests(found: DataFrame) -> DataFrame:
     def listed(secrets):
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = [
-        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in BASE_KINDS
-    ]
+    counts = [number(kind) for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"))
