@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialflow.llm.tables import in_batches
 from trialflow.llm.texts import mix, slices, span_hashes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -210,7 +211,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """
     with open(rank_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(BytePairs(file.read()))
-    return docs.select("doc_id", "text").mapInArrow(_encoded(shared), "doc_id long, ids array<int>, decoded binary")
+    return docs.select("doc_id", "text").transform(in_batches, _encoded(shared), "doc_id long, ids array<int>, decoded binary")
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialflow.llm.tables import matching, stored
+from trialflow.llm.tables import in_batches, matching, stored
 from trialflow.llm.texts import Texts, as_texts, mix, powers, prefix_sums, slices
 
 WINDOW = 16
@@ -83,7 +83,7 @@ def _contents(digest_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
 def _verified(docs: DataFrame, digest_bytes: int) -> bool:
     """Whether every digest stands for one content, comparing the bytes of all distinct chunks."""
-    chunks = docs.mapInArrow(_contents(digest_bytes), "digest binary, content binary").distinct()
+    chunks = docs.transform(in_batches, _contents(digest_bytes), "digest binary, content binary").distinct()
     return chunks.groupBy("digest").count().where("count > 1").isEmpty()
 
 
@@ -101,7 +101,7 @@ def exact_duplicates(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataF
     """
     docs = docs.select("doc_id", "text")
     recipes = stored(
-        docs.mapInArrow(_recipes(digest_bytes), "doc_id long, text_sha256 string, recipe array<binary>"),
+        docs.transform(in_batches, _recipes(digest_bytes), "doc_id long, text_sha256 string, recipe array<binary>"),
         "exact-duplicate-recipes",
     )
     if not _verified(docs, digest_bytes):

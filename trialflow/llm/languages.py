@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialflow.llm.tables import cut
+from trialflow.llm.tables import cut, in_batches
 from trialflow.llm.texts import Spans, Texts, as_texts, runs, slices
 
 UNDETERMINED = "und"
@@ -102,7 +102,7 @@ def learn_languages(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Language
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     share = min(1.0, most / max(1, labelled.count()))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counts = sample.mapInArrow(_feature_counts, "lang string, feature long, n long")
+    counts = sample.transform(in_batches, _feature_counts, "lang string, feature long, n long")
     rows = cut(counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))).toPandas()
     languages = sorted(rows["lang"].unique())
     table = np.zeros(((1 << FEATURE_BITS) + len(SCRIPT_STARTS), len(languages)))
@@ -208,8 +208,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 "score": pa.array(shares, pa.float64()), "spans": pa.array(spans, pa.list_(span)),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, lang_pred string, score double, spans array<struct<lang string, word long, words long>>"
+    return docs.select("doc_id", "text").transform(
+        in_batches, run, "doc_id long, lang_pred string, score double, spans array<struct<lang string, word long, words long>>"
     )
 
 
@@ -221,4 +221,4 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in slices(batches, most=_SLICE_BYTES):
             yield batch.filter(pa.array([lang != UNDETERMINED for lang in _labelled(batch, shared.value)[0]]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.transform(in_batches, run, docs.schema)

@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialflow.llm.tables import in_batches
 from trialflow.llm.texts import slices
 
 #: Phrases of licence notices, their labels and the edits permitted in a misspelt one.
@@ -111,8 +112,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     - Repeated rows give repeated results; an empty table gives none.
     - Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    return docs.select("doc_id", "text").mapInArrow(
-        _scan, "doc_id long, n_words long, notices array<struct<word long, words long, label string, edits long>>"
+    return docs.select("doc_id", "text").transform(
+        in_batches, _scan, "doc_id long, n_words long, notices array<struct<word long, words long, label string, edits long>>"
     )
 
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialflow.llm.tables import matching, stored
+from trialflow.llm.tables import in_batches, matching, stored
 from trialflow.llm.texts import LOWER_ASCII, Texts, as_texts, mix, runs, slices, span_hashes
 from trialflow.operators.graph import connected_components
 
@@ -35,6 +35,7 @@ BAND_VALUES = 5
 THRESHOLD_PERCENT = 75
 BLOCK_NODES = 256
 BLOCK_SHINGLES = 50_000
+BLOCK_ROWS = 50
 
 _WORD_KINDS = np.ones(256, np.uint8)
 _WORD_KINDS[[9, 10, 11, 12, 13, 32]] = 0
@@ -160,7 +161,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``(a, b)`` pairs of document ids whose full shingle sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set"))
-    return stored(pairs.join(left, "a").join(right, "b").mapInArrow(_confirm, "a long, b long"), "near-duplicate-links")
+    return stored(pairs.join(left, "a").join(right, "b").transform(in_batches, _confirm, "a long, b long"), "near-duplicate-links")
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     rows = stored(
-        docs.mapInArrow(_signatures, "doc_id long, n_shingles long, set_key binary, bands array<long>"),
+        docs.transform(in_batches, _signatures, "doc_id long, n_shingles long, set_key binary, bands array<long>"),
         "near-duplicate-signatures",
     )
     nodes = rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
@@ -203,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = members.where("node > pivot").groupBy(F.col("node").alias("a")).agg(F.min("pivot").alias("b"))
     linked_nodes = stored(members.select("node").distinct(), "near-duplicate-linked")
     texts = matching(docs, linked_nodes, node=F.col("doc_id"))
-    sets = stored(texts.mapInArrow(_sets, "doc_id long, shingles binary, short binary"), "near-duplicate-sets")
+    sets = stored(texts.transform(in_batches, _sets, "doc_id long, shingles binary, short binary"), "near-duplicate-sets")
 
     links = _confirmed(stars, sets)
     links = links.union(_links_across(members.drop("pivot"), _components(linked_nodes, links), sets))
@@ -239,7 +240,7 @@ def _links_across(members: DataFrame, components: DataFrame, sets: DataFrame) ->
     outer = blocks.select("bucket", F.filter("inner", lambda m: m["outside"]).alias("outer")).where(F.size("outer") > 0)
     found = (
         outer.join(blocks.select("bucket", "inner"), "bucket").select("outer", "inner")
-        .mapInArrow(_link_blocks, "a long, b long")
+        .transform(in_batches, _link_blocks, "a long, b long", rows=BLOCK_ROWS)
     )
     return _confirmed(stored(found.distinct(), "near-duplicate-found"), sets)
 

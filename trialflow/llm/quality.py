@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialflow.llm.tables import cut, matching
+from trialflow.llm.tables import cut, in_batches, matching
 from trialflow.llm.texts import Spans, Texts, as_texts, mix, runs, slices, span_hashes
 
 ROW_BITS = 13
@@ -80,7 +80,7 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     The table has a fixed size (``2**ROW_BITS`` rows), so it can be collected and sent to all tasks.
     """
     columns = _vector_columns()
-    sums = docs.select("text").mapInArrow(_neighbour_sums, "row long, " + ", ".join(f"{c} long" for c in columns))
+    sums = docs.select("text").transform(in_batches, _neighbour_sums, "row long, " + ", ".join(f"{c} long" for c in columns))
     rows = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
     table = np.zeros((1 << ROW_BITS, DIMENSIONS))
     table[rows["row"]] = rows[columns]
@@ -180,7 +180,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
     texts = matching(docs.select("doc_id", "text"), chosen, doc_id=docs["doc_id"])
-    rows = texts.mapInArrow(_feature_rows(shared), "doc_id long, features array<float>").join(chosen, "doc_id").toPandas()
+    rows = texts.transform(in_batches, _feature_rows(shared), "doc_id long, features array<float>").join(chosen, "doc_id").toPandas()
     if rows.empty:
         width = 2 * DIMENSIONS
         flat = [np.zeros((width, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(())]
@@ -210,4 +210,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             scores = shared.value.score(batch.column("text"))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(scores, pa.float64())})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return docs.select("doc_id", "text").transform(in_batches, run, "doc_id long, score double")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialflow.llm.tables import in_batches
 from trialflow.llm.texts import as_texts, runs, slices
 
 #: Kinds of findings in the order in which equal starts are listed.
@@ -128,8 +129,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     - Repeated rows give repeated results; an empty table gives none.
     - Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    return docs.select("doc_id", "text").mapInArrow(
-        _scan, "doc_id long, secrets array<struct<kind string, start long, end long>>"
+    return docs.select("doc_id", "text").transform(
+        in_batches, _scan, "doc_id long, secrets array<struct<kind string, start long, end long>>"
     )
 
 

@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trialflow.session import checkpoint_root, job_dir
 
 BROADCAST_ROWS = 500_000
+BATCH_ROWS = 2_000
+
+
+def in_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType,
+    rows: int = BATCH_ROWS,
+) -> DataFrame:
+    """``df.mapInArrow`` over batches of at most ``rows`` rows, as a row may hold a whole text.
+
+    The limit stays set in the session, because Spark reads it when the result is computed.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    return df.mapInArrow(function, schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialflow.llm.tables import stored
+from trialflow.llm.tables import in_batches, stored
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 1024
@@ -151,7 +151,7 @@ def _packed(rows: DataFrame, part: str, names: tuple[str, str]) -> DataFrame:
 def _searched(blocks: DataFrame, shards: DataFrame) -> DataFrame:
     return blocks.join(shards.drop("floor"), ["width", "shard"]).select(
         "width", "ids", "vectors", "query_ids", "queries", "floor"
-    ).mapInArrow(_visit, "query_id long, vec_id long, score long")
+    ).transform(in_batches, _visit, "query_id long, vec_id long, score long")
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column) -> DataFrame:
