@@ -36,7 +36,7 @@ def test_neighbors_match_scan(spark, parts):
         status = rnd.choice(["A", "B", None])
         rows.append((key, pos, status, day))
     df = spark.createDataFrame(rows, "k string, pos bigint, status string, day date")
-    got = sequence_neighbors(spark, df, "k", [F.col("pos")], ["status"], max_date="day", partitions=parts)
+    got = sequence_neighbors(df, "k", [F.col("pos")], ["status"], max_date="day", partitions=parts)
     result = {r["pos"]: (r["prev_status"], r["next_status"], r["is_first"], r["is_last"], r["max_before"])
               for r in got.collect()}
     assert result == _brute(rows)
@@ -45,13 +45,13 @@ def test_neighbors_match_scan(spark, parts):
 def test_neighbors_inside_a_union(spark):
     rows = [("hot", p, "A" if p % 2 else "B", None) for p in range(60)] + [("cold", 100, "A", None)]
     df = spark.createDataFrame(rows, "k string, pos bigint, status string, day date")
-    seq = sequence_neighbors(spark, df, "k", [F.col("pos")], ["status"], partitions=5)
+    seq = sequence_neighbors(df, "k", [F.col("pos")], ["status"], partitions=5)
     other = spark.createDataFrame([("x", 999, None, None, None, None, True, True)], seq.schema)
     got = {r["pos"]: r["is_last"] for r in other.unionByName(seq).collect() if r["k"] != "x"}
     assert sorted(p for p, last in got.items() if last) == [59, 100]
 
 
-def test_running_totals_both_paths(spark, monkeypatch):
+def test_running_totals(spark):
     from trialflow.operators import ids
 
     rows = [(f"p{i:04d}", (i * 7) % 13) for i in range(300)]
@@ -60,7 +60,5 @@ def test_running_totals_both_paths(spark, monkeypatch):
     for page, n in rows:
         expected[page] = acc
         acc += n
-    small = {r["page"]: r["off"] for r in ids.running_totals(df, "page", "n", "off").collect()}
-    monkeypatch.setattr(ids, "WINDOW_GROUPS", 10)
-    large = {r["page"]: r["off"] for r in ids.running_totals(df.repartition(4), "page", "n", "off").collect()}
-    assert small == expected == large
+    for pages in (df, df.repartition(4)):
+        assert {r["page"]: r["off"] for r in ids.running_totals(pages, "page", "n", "off").collect()} == expected

@@ -1,209 +1,69 @@
 """Ordered per-key sequences that stay balanced when one key is very large.
 
 ``Window.partitionBy(key)`` sends every row of a key to one task, so a trial with a
-third of all feed rows would serialise there.  Here rows are instead range
-partitioned on ``(key, order)``: a hot key simply spans several partitions, every
-partition holds a bounded slice of the global order, and values are stitched
-across partition edges:
-
-1. range-partition, sort within partitions and checkpoint (the slices are then
-   fixed, so both passes below see the same partitions);
-2. one pass summarises each partition by its first and last key (two small rows
-   per partition, so the summary is bounded by the partition count, not the data);
-3. a scan of that summary on the driver gives, per partition, what flows in from
-   its neighbours: the previous row and the running maximum of the key that
-   continues from the left, and the next row of the key that continues to the right;
-4. a second pass computes previous row, next row and running maximum inside each
-   partition with pandas and applies the carried values at the edges.
+third of all feed rows would serialise there.  Here rows are first range partitioned
+on ``(key, order)``: a hot key spans several slices of the global order.  Windows then
+run within a slice, and a table with one row per key and slice carries values across
+the edges between slices.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from trialflow.session import checkpoint_root
 
-_EPOCH = dt.date(1970, 1, 1)
-# Target slice size: each partition is handled as one pandas frame.
-ROWS_PER_PARTITION = 1_000_000
-
-
-def _fmax(a, b):
-    if a is None or pd.isna(a):
-        return b
-    if b is None or pd.isna(b):
-        return a
-    return max(a, b)
-
 
 def sequence_neighbors(
-    spark: SparkSession,
     df: DataFrame,
     key: str,
     order: list[Column],
     carry: list[str],
     max_date: str | None = None,
     partitions: int | None = None,
-    sum_col: str | None = None,
 ) -> DataFrame:
     """Add, per row, the neighbours in its key's order.
 
     For each column ``c`` in ``carry``: ``prev_c`` and ``next_c``, its value on the
     previous and next row of the same key.  ``is_first`` and ``is_last`` mark the
     key's first and last row.  With ``max_date`` (a date column), ``max_before`` is
-    the latest non-null date on earlier rows of the key.  With ``sum_col`` (a
-    numeric column), ``sum_before`` is its sum over earlier rows of the key.
-    ``order`` must make the order within a key total.
+    the latest non-null date on earlier rows of the key.  ``order`` must make the
+    order within a key total, nulls being lowest; keys are not null.  ``partitions``
+    is the number of slices, by default the session's number of shuffle partitions.
     """
-    # Worker-side helpers are local functions, so they travel with the tasks and
-    # the executors need no copy of this package.
-    def _days(series: pd.Series) -> pd.Series:
-        return series.map(lambda d: float((d - _EPOCH).days) if d is not None and not pd.isna(d) else float("nan"))
-
-    def _date(x):
-        return None if x is None or pd.isna(x) else _EPOCH + dt.timedelta(days=int(x))
-
-    checkpoint_root(spark)
-    if partitions is None:
-        rows = df.count()
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_PARTITION))
-    n = partitions
-    # Each row records the slice it belongs to; a task's own partition number is
-    # not usable later, because inside a union it is the union's numbering.
-    ranged = (
-        df.repartitionByRange(n, F.col(key), *order)
-        .sortWithinPartitions(F.col(key), *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint()
+    checkpoint_root(df.sparkSession)
+    by = [F.col(key), *order]
+    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
+    # The checkpoint fixes the slices: both the windows and the edges below rely on them.
+    ranged = ranged.withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+    row = F.struct(F.lit(True).alias("_there"), *carry)
+    date = F.col(max_date) if max_date else F.lit(None).cast("date")
+    ends = ranged.groupBy(key, "_slice").agg(
+        F.min_by(row, F.struct(*order)).alias("_head"),
+        F.max_by(row, F.struct(*order)).alias("_tail"),
+        F.max(date).alias("_latest"),
     )
-    fields = ["_slice", key, *carry] + ([max_date] if max_date and max_date not in carry else [])
-    if sum_col and sum_col not in fields:
-        fields.append(sum_col)
-
-    summary_schema = StructType(
-        [
-            StructField("pid", IntegerType(), False),
-            StructField("first_key", ranged.schema[key].dataType, True),
-            StructField("last_key", ranged.schema[key].dataType, True),
-            StructField("first_max", DoubleType(), True),
-            StructField("last_max", DoubleType(), True),
-            StructField("first_sum", DoubleType(), True),
-            StructField("last_sum", DoubleType(), True),
-            *[StructField(f"first_{c}", ranged.schema[c].dataType, True) for c in carry],
-            *[StructField(f"last_{c}", ranged.schema[c].dataType, True) for c in carry],
-        ]
+    across = Window.partitionBy(key).orderBy("_slice")
+    edges = ends.select(
+        key,
+        "_slice",
+        F.lag("_tail").over(across).alias("_from_left"),
+        F.lead("_head").over(across).alias("_from_right"),
+        F.max("_latest").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_latest_left"),
+    ).filter("_from_left is not null or _from_right is not null")
+
+    inside = Window.partitionBy(key, "_slice").orderBy(*order)
+    near = ranged.select(
+        "*",
+        F.lag(row).over(inside).alias("_prev"),
+        F.lead(row).over(inside).alias("_next"),
+        F.max(date).over(inside.rowsBetween(Window.unboundedPreceding, -1)).alias("_latest"),
+    ).join(edges, [key, "_slice"], "left")
+    prev, following = F.coalesce("_prev", "_from_left"), F.coalesce("_next", "_from_right")
+    neighbours = [x for c in carry for x in (prev[c].alias(f"prev_{c}"), following[c].alias(f"next_{c}"))]
+    latest = [F.greatest("_latest", "_latest_left").alias("max_before")] if max_date else []
+    return near.select(
+        *df.columns, *neighbours, prev.isNull().alias("is_first"), following.isNull().alias("is_last"), *latest
     )
-
-    def summarise(batches):
-        frames = [b[fields] for b in batches]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        if part.empty:
-            return
-        pid = int(part["_slice"].iloc[0])
-        first, last = part.iloc[0], part.iloc[-1]
-        row = {"pid": pid, "first_key": first[key], "last_key": last[key]}
-        if max_date:
-            days = _days(part[max_date])
-            row["first_max"] = days[part[key] == first[key]].max()
-            row["last_max"] = days[part[key] == last[key]].max()
-        else:
-            row["first_max"] = row["last_max"] = float("nan")
-        if sum_col:
-            values = part[sum_col].astype("float64")
-            row["first_sum"] = float(values[part[key] == first[key]].sum())
-            row["last_sum"] = float(values[part[key] == last[key]].sum())
-        else:
-            row["first_sum"] = row["last_sum"] = 0.0
-        for c in carry:
-            row[f"first_{c}"] = first[c]
-            row[f"last_{c}"] = last[c]
-        yield pd.DataFrame([row])
-
-    bounds = sorted(ranged.mapInPandas(summarise, summary_schema).collect(), key=lambda r: r["pid"])
-
-    carry_in: dict[int, dict] = {}
-    running_key, running_max, running_last, running_sum = None, None, None, 0.0
-    for i, b in enumerate(bounds):
-        info = {}
-        if running_key is not None and running_key == b["first_key"]:
-            info["prev"] = running_last
-            info["max"] = running_max
-            info["sum"] = running_sum
-        if i + 1 < len(bounds) and bounds[i + 1]["first_key"] == b["last_key"]:
-            info["next"] = {c: bounds[i + 1][f"first_{c}"] for c in carry}
-        carry_in[b["pid"]] = info
-        last_row = {c: b[f"last_{c}"] for c in carry}
-        if b["first_key"] == b["last_key"] and "max" in info:
-            running_max = _fmax(info["max"], b["first_max"])
-            running_sum = info["sum"] + b["first_sum"]
-        else:
-            running_max = b["last_max"]
-            running_sum = b["last_sum"]
-        running_key, running_last = b["last_key"], last_row
-
-    extra = []
-    for c in carry:
-        extra += [StructField(f"prev_{c}", ranged.schema[c].dataType, True),
-                  StructField(f"next_{c}", ranged.schema[c].dataType, True)]
-    extra += [StructField("is_first", BooleanType(), False), StructField("is_last", BooleanType(), False)]
-    if max_date:
-        extra.append(StructField("max_before", DateType(), True))
-    if sum_col:
-        extra.append(StructField("sum_before", LongType(), False))
-    out_schema = StructType([f for f in ranged.schema.fields if f.name != "_slice"] + extra)
-    columns = [c for c in ranged.columns if c != "_slice"]
-
-    def stitch(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        if part.empty:
-            return
-        info = carry_in.get(int(part["_slice"].iloc[0]), {})
-        groups = part.groupby(key, sort=False, dropna=False)
-        is_first = groups.cumcount() == 0
-        is_last = groups.cumcount(ascending=False) == 0
-        head_key, tail_key = part[key].iloc[0], part[key].iloc[-1]
-        head = is_first & (part[key] == head_key)
-        tail = is_last & (part[key] == tail_key)
-        out = part[columns].copy()
-        for c in carry:
-            values = part[c].astype("Int64") if pd.api.types.is_integer_dtype(part[c]) else part[c].astype(object)
-            by_key = values.groupby(part[key], sort=False, dropna=False)
-            prev, nxt = by_key.shift(1), by_key.shift(-1)
-            if "prev" in info:
-                prev[head] = info["prev"][c]
-            if "next" in info:
-                nxt[tail] = info["next"][c]
-            if prev.dtype == object:
-                prev, nxt = prev.where(pd.notna(prev), None), nxt.where(pd.notna(nxt), None)
-            out[f"prev_{c}"] = prev
-            out[f"next_{c}"] = nxt
-        out["is_first"] = is_first & ~(head & ("prev" in info))
-        out["is_last"] = is_last & ~(tail & ("next" in info))
-        if max_date:
-            days = _days(part[max_date])
-            running = days.groupby(part[key], sort=False, dropna=False).cummax()
-            running = running.groupby(part[key], sort=False, dropna=False).ffill()
-            before = running.groupby(part[key], sort=False, dropna=False).shift(1)
-            if info.get("max") is not None and not pd.isna(info.get("max")):
-                mask = part[key] == head_key
-                before[mask] = before[mask].fillna(info["max"]).clip(lower=info["max"])
-            out["max_before"] = before.map(_date)
-        if sum_col:
-            values = part[sum_col].astype("int64")
-            before_sum = values.groupby(part[key], sort=False, dropna=False).cumsum() - values
-            if "sum" in info:
-                before_sum[part[key] == head_key] += int(info["sum"])
-            out["sum_before"] = before_sum.astype("int64")
-        yield out
-
-    return ranged.mapInPandas(stitch, out_schema)

@@ -10,7 +10,7 @@ retried batch overwrites its own folders, so replaying one is harmless.
 Merging keeps what is stored: trials keep their first values, sponsors their
 first class, ids never change, and new sponsors, conditions and sites get ids
 after the current maximum in the new pages' encounter order.  Rows are appended,
-never rewritten, so a merge costs the size of the new pages, not of the tables.
+never rewritten; the stored ids, names and links are read to tell which rows are new.
 """
 
 from __future__ import annotations

@@ -115,9 +115,7 @@ def daily_counts_step(log: BatchLog, batch: DataFrame, batch_id: int) -> dict:
     ).checkpoint()
     ided = feed.identified(fresh)
     prior = log.read("trial_max").groupBy("nct_id").agg(F.max("max_version").alias("prior"))
-    within = sequence_neighbors(
-        log.spark, ided, "nct_id", [F.col(c) for c in feed.ARRIVAL], [], max_date="version_date"
-    )
+    within = sequence_neighbors(ided, "nct_id", [F.col(c) for c in feed.ARRIVAL], [], max_date="version_date")
     flagged = (
         within.join(prior, "nct_id", "left")
         .withColumn("newer_version_date", F.greatest(F.col("prior"), F.col("max_before")))
