@@ -15,17 +15,20 @@ from trialflow.session import checkpoint_root, job_dir
 
 BROADCAST_ROWS = 500_000
 BATCH_ROWS = 2_000
+BATCH_BYTES = 8 << 20
 
 
 def in_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType,
     rows: int = BATCH_ROWS,
 ) -> DataFrame:
-    """``df.mapInArrow`` over batches of at most ``rows`` rows, as a row may hold a whole text.
+    """``df.mapInArrow`` over batches of at most ``rows`` rows and about ``BATCH_BYTES`` bytes.
 
-    The limit stays set in the session, because Spark reads it when the result is computed.
+    A row may hold a whole text, so rows alone do not bound a batch.  The limits stay set in the
+    session, because Spark reads them when the result is computed.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df.mapInArrow(function, schema)
 
 
