@@ -27,7 +27,8 @@ from trialflow.llm.tables import in_batches
 from trialflow.llm.texts import mix, slices, span_hashes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 150_000
+KEPT_PIECES = 50_000
+_SLICE_BYTES = 1 << 19
 
 _DIRECT = np.uint64(1 << 62)
 _SPLIT = regex.compile(SPLIT_PATTERN)
@@ -164,6 +165,10 @@ class BytePairs:
         for stretch, pieces in zip(new, split, strict=True):
             self.known[stretch] = tuple(i for p in pieces for i in ids[p])
 
+    def forget(self) -> None:
+        """Drops the ids of recent stretches; a worker process outlives its task."""
+        self.known, self.older = {}, {}
+
     def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
         """Token ids of each text."""
         cut = [_stretches(text) for text in texts]
@@ -187,13 +192,14 @@ def _stretches(text: str) -> list[str]:
 def _encoded(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, most=_SLICE_BYTES):
             ids = list(pairs.encode_all([text or "" for text in batch.column("text").to_pylist()]))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
                 "ids": pa.array(ids, pa.list_(pa.int32())),
                 "decoded": pa.array([pairs.decode(row) for row in ids], pa.binary()),
             })
+        pairs.forget()
 
     return run
 

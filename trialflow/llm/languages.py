@@ -27,6 +27,7 @@ SWITCH_PENALTY = 10.0
 RARE_SCRIPT = 0.001
 TRAINING_DOCUMENTS = 20_000
 _SLICE_BYTES = 4 << 20
+_SCORED_BYTES = 1 << 17
 
 #: First code points of letter ranges: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic and other South Asian
 #: scripts, Thai, Lao and Tibetan, Georgian, Hangul letters, further scripts, kana, Han, Hangul syllables, the rest.
@@ -119,13 +120,14 @@ def word_scores(texts: Texts, words: Spans, model: LanguageModel) -> np.ndarray:
     at = 0
     while at < len(scores):
         origin = words.starts[at]
-        to = max(at + 1, int(np.searchsorted(words.ends, origin + (1 << 20), "right")))
+        to = max(at + 1, int(np.searchsorted(words.ends, origin + _SCORED_BYTES, "right")))
         gathered = model.weights[_trigrams(texts.data, origin, words.ends[to - 1])]
         gathered[_LETTER_KINDS[texts.data[origin : words.ends[to - 1]]] == 0] = 0
-        scores[at:to] = np.add.reduceat(gathered, words.starts[at:to] - origin, axis=0)
+        found = np.add.reduceat(gathered, words.starts[at:to] - origin, axis=0)
+        unused = ~model.scripts[_scripts(texts.data, words.starts[at:to])]
+        scores[at:to] = found - found.max(1, keepdims=True) - np.float32(1000) * unused
         at = to
-    scores -= scores.max(1, keepdims=True) if len(scores) else 0
-    return scores - np.float32(1000) * ~model.scripts[_scripts(texts.data, words.starts)]
+    return scores
 
 
 def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:

@@ -25,11 +25,16 @@ def in_batches(
     """``df.mapInArrow`` over batches of at most ``rows`` rows and about ``BATCH_BYTES`` bytes.
 
     A row may hold a whole text, so rows alone do not bound a batch.  The limits stay set in the
-    session, because Spark reads them when the result is computed.
+    session, because Spark reads them when the result is computed.  After its last batch a task
+    returns unused Arrow memory, since its worker process lives on.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
