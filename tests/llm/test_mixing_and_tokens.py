@@ -41,6 +41,21 @@ def test_mix_meets_targets_within_a_document(spark):
     assert mixed.columns == docs.columns and sum(len(r.text.split()) for r in mixed.collect()) == sum(taken.values())
 
 
+@pytest.mark.parametrize("long, short, weights", [
+    (30_000, 160, (4, 5)),  # what rounding the long text adds or leaves out is spread over the short ones
+    (15_000, 20, (2, 3)),  # the short texts reach one of the targets only without the long one
+])
+def test_mix_meets_targets_beside_a_very_long_document(spark, long, short, weights):
+    rng = random.Random(4)
+    counts = [long, *(rng.randrange(50, 600) for _ in range(short))] * 2
+    texts, sources = ["w " * n for n in counts], [s for s in "ab" for _ in range(short + 1)]
+    rows = mixing.document_copies(documents(spark, texts, source=sources), weights).collect()
+    for source in "ab":
+        mine = [r for r in rows if r.source == source]
+        assert abs(sum(r.size * r.copies for r in mine) - mine[0].target) < 50
+        assert all(0 <= r.copies <= 3 for r in mine)
+
+
 def test_mix_of_odd_rows(spark):
     rows = mixing.document_copies(odd(spark)).collect()
     assert len(rows) == len(ODD_TEXTS) and {r.copies for r in rows if r.size == 0} == {1}

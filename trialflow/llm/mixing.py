@@ -5,8 +5,8 @@ targets, the mix takes those closest to one in relative entropy, with no rate ab
 limit.  The dual of that problem has one multiplier per source, and rates are exponential
 in it: ``min(limit, exp(multiplier * size / mean size))``.  Newton iterations find the
 multipliers; every iteration is one grouped sum over the table of distinct sizes, which is
-far smaller than the documents.  Rates are then rounded to whole copies, spread so that a
-source's words stay within about one document of its target.
+far smaller than the documents.  Rates are then rounded to whole copies; what rounding long
+documents adds or takes away is made up for by copies of shorter ones.
 
 Everything is DataFrame expressions.  Sums run over decimals, so that results do not
 depend on the order in which rows arrive.
@@ -25,7 +25,6 @@ WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 BUCKETS = 256
 TOLERANCE = 1e-6
-CORRECTIONS = 3
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -111,7 +110,8 @@ def _whole_copies(curve: DataFrame, rates: DataFrame, limit: int) -> DataFrame:
     """``(source, size, n, copies)``: whole copies for all ``n`` documents of a size together.
 
     Running sums of the rates are rounded from the largest size down, so the error is never more
-    than one document.  What remains is corrected by single copies of a fitting size.
+    than one document.  Copies of other sizes then make up for it, until no change brings a
+    source closer to its target.
     """
     order = Window.partitionBy("source").orderBy(F.desc("size"))
     running = F.sum((F.col("n") * _rate(limit)).cast("decimal(30,6)")).over(order)
@@ -119,19 +119,38 @@ def _whole_copies(curve: DataFrame, rates: DataFrame, limit: int) -> DataFrame:
     copies = curve.join(rates, "source").withColumn("upto", upto).withColumn(
         "copies", F.least(F.col("upto") - F.lag("upto", 1, 0).over(order), limit * F.col("n"))
     )
-    copies = cut(copies.select("source", "size", "n", "copies", "target"))
-    for _ in range(CORRECTIONS):
-        missing = copies.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing"))
-        free = F.expr(f"size > 0 and if(missing > 0, copies < {limit} * n, copies > 0)")
-        off = F.abs(F.abs("missing") - F.col("size"))
-        chosen = copies.join(missing, "source").where(free & (off < F.abs("missing"))).groupBy("source").agg(
-            F.min(F.struct(off, F.col("size"), F.signum("missing").cast("long").alias("change"))).alias("pick")
-        ).select("source", "pick.size", "pick.change")
-        copies = cut(
-            copies.join(chosen, ["source", "size"], "left")
-            .withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0))).drop("change")
-        )
-    return copies
+    copies = copies.select("source", "size", "n", "copies", F.round("target").cast("long").alias("wanted"))
+    copies = cut(copies.withColumn("change", F.lit(1)))
+    while not copies.where("change <> 0").isEmpty():
+        copies = cut(_closer(copies.drop("change"), limit))
+    return copies.drop("change", "wanted")
+
+
+def _closer(copies: DataFrame, limit: int) -> DataFrame:
+    """``copies`` after one step towards the words ``wanted`` of each source; ``change`` is what it added.
+
+    Sizes that fit into the missing (or surplus) words share them in proportion to their free
+    copies, by running sums rounded down, so a step never goes past the target.  If none fits, one copy
+    of the next larger size is changed, provided that the sizes that would fit can then make up
+    for enough of it to end closer.  So the distance falls with every such round, and the steps end.
+    """
+    source = Window.partitionBy("source")
+    order = source.orderBy(F.desc("size"))
+    steps = (
+        copies.withColumn("missing", F.col("wanted") - F.sum(F.col("size") * F.col("copies")).over(source))
+        .withColumn("gap", F.abs("missing"))
+        .withColumn("free", F.expr(f"if(size = 0 or missing = 0, 0, if(missing > 0, {limit} * n - copies, copies))"))
+        .withColumn("fitting", F.expr("if(size <= gap, free, 0)"))
+        .withColumn("words", F.sum(F.col("size") * F.col("fitting")).over(source))
+        .withColumn("back", F.sum(F.expr(f"if(size <= gap, size * ({limit} * n - free), 0)")).over(source))
+        .withColumn("running", F.sum("fitting").over(order))
+        .withColumn("upto", F.expr("if(words = 0, 0, cast(running as decimal(19,0)) * least(gap, words) div words)"))
+        .withColumn("next", F.min(F.expr("if(free > 0 and size > gap and size < 2 * gap + back, size, null)")).over(source))
+        .withColumn("taken", F.when(F.col("words") > 0, F.col("upto") - F.lag("upto", 1, 0).over(order))
+                    .otherwise(F.coalesce(F.col("size") == F.col("next"), F.lit(False)).cast("long")))
+        .withColumn("change", F.signum("missing").cast("long") * F.col("taken"))
+    )
+    return steps.select("source", "size", "n", (F.col("copies") + F.col("change")).alias("copies"), "wanted", "change")
 
 
 def document_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, limit: int = MAX_COPIES) -> DataFrame:
@@ -162,7 +181,7 @@ def document_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, limit:
         F.min(F.when(F.col("size") > 0, F.col("size"))).alias("least"),
     )
     targets = cut(source_targets(sizes, weights, limit))
-    copies = _whole_copies(curve, balanced_rates(curve, targets, limit), limit).drop("n", "target")
+    copies = _whole_copies(curve, balanced_rates(curve, targets, limit), limit).drop("n")
 
     before = Window.partitionBy("source", "size").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     places = cells.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).withColumn(
