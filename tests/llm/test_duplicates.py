@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from corpus_rows import documents, odd, prose
 
@@ -53,6 +54,15 @@ def test_near_duplicates_of_a_group_whose_members_miss_the_pivot(spark):
     assert {r.component_id for r in rows} == {1}
 
 
+def test_small_sets_at_the_threshold_meet_in_a_band():
+    missed = 0
+    for seed in range(5):
+        sets = np.random.default_rng(seed).integers(0, 2**64, (20_000, 4), np.uint64)
+        left, right = (near_duplicates.band_keys(list(s)) for s in (sets, sets[:, :3]))
+        missed += int((left != right).all(1).sum())
+    assert missed <= 8  # 2 are expected of 100,000
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = near_duplicates.near_duplicates(odd(spark)).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id, r.kept) for r in rows if r.doc_id != 6) == [
@@ -83,8 +93,6 @@ def test_dropping_exact_duplicates_keeps_each_text_once(spark):
 
 
 def test_chunks_follow_content():
-    import numpy as np
-
     data = np.frombuffer(prose("en", 20_000, 1).encode(), np.uint8)
     ends = exact_duplicates.chunk_ends(data)
     moved = exact_duplicates.chunk_ends(np.concatenate([data[:100], data]))

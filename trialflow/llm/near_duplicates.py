@@ -72,14 +72,18 @@ def shingle_sets(texts: Texts) -> list[np.ndarray]:
 
 
 def band_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of bucket keys per non-empty set, from its minima and maxima."""
+    """One row of bucket keys per non-empty set, from its minima and maxima.
+
+    Bands hold either minima or maxima: in small sets those of one permutation depend on each
+    other, which would make a band match less often.
+    """
     values = np.concatenate(sets)
     at = np.cumsum([0, *map(len, sets[:-1])])
     signature = np.empty((len(sets), 2 * PERMUTATIONS), np.uint64)
     for i in range(PERMUTATIONS):
         permuted = values * _FACTORS[i] + _SHIFTS[i]
-        signature[:, 2 * i] = np.minimum.reduceat(permuted, at)
-        signature[:, 2 * i + 1] = np.maximum.reduceat(permuted, at)
+        signature[:, i] = np.minimum.reduceat(permuted, at)
+        signature[:, PERMUTATIONS + i] = np.maximum.reduceat(permuted, at)
     bands = signature.reshape(len(sets), -1, BAND_VALUES)
     keys = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
     for i in range(BAND_VALUES):
