@@ -2,10 +2,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_rows import documents, odd, prose
 
 from trialflow.llm import exact_duplicates, near_duplicates
+from trialflow.llm.texts import as_texts
 
 
 def shingles(text):
@@ -63,6 +65,18 @@ def test_small_sets_at_the_threshold_meet_in_a_band():
     assert missed <= 8  # 2 are expected of 100,000
 
 
+def test_near_duplicates_at_the_threshold_with_hashes_that_agree_in_half_their_bits(spark):
+    fives = [" ".join(f"w{i}x{j}" for j in range(5)) for i in range(200_000)]
+    high = np.concatenate(near_duplicates.shingle_sets(as_texts(pa.array(fives)))) >> np.uint64(32)
+    order = np.argsort(high, kind="stable")
+    at = np.flatnonzero(np.diff(high[order]) == 0)[0]
+    # 24 shingles are common to all; the last two texts have 4 more each, and so are similar by exactly 75 %.
+    common = [fives[order[at]], fives[order[at + 1]], *(f"c{i}" for i in range(18))]
+    texts = [" ".join([*common, *(f"{name}{i}" for i in range(n))]) for name, n in (("x", 12), ("y", 4), ("z", 4))]
+    rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {1: 1, 2: 2, 3: 2}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = near_duplicates.near_duplicates(odd(spark)).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id, r.kept) for r in rows if r.doc_id != 6) == [

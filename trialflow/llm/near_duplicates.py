@@ -112,7 +112,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"),
             "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
-            "short": pa.array([np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets], pa.binary()),
         })
 
 
@@ -134,7 +133,7 @@ def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[tuple[int, int], int] = {}
         for at in range(batch.num_rows):
             row = batch.slice(at, 1).to_pylist()[0]
-            left, right = ([np.frombuffer(m["short"], np.uint32) for m in row[side]] for side in ("outer", "inner"))
+            left, right = ([np.frombuffer(m["shingles"], np.uint64) for m in row[side]] for side in ("outer", "inner"))
             for i, j in zip(*_similar(left, right), strict=True):
                 a, b = row["outer"][i], row["inner"][j]
                 if a["component"] != b["component"]:
@@ -208,7 +207,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = members.where("node > pivot").groupBy(F.col("node").alias("a")).agg(F.min("pivot").alias("b"))
     linked_nodes = stored(members.select("node").distinct(), "near-duplicate-linked")
     texts = matching(docs, linked_nodes, node=F.col("doc_id"))
-    sets = stored(texts.transform(in_batches, _sets, "doc_id long, shingles binary, short binary"), "near-duplicate-sets")
+    sets = stored(texts.transform(in_batches, _sets, "doc_id long, shingles binary"), "near-duplicate-sets")
 
     links = _confirmed(stars, sets)
     links = links.union(_links_across(members.drop("pivot"), _components(linked_nodes, links), sets))
@@ -225,7 +224,7 @@ def _links_across(members: DataFrame, components: DataFrame, sets: DataFrame) ->
     """Links between nodes that share a bucket but not yet a component.
 
     Only buckets with several components matter, and in them only nodes outside the largest.
-    Blocks carry 32 bits of every shingle's hash; what they find is confirmed on the full ones.
+    Blocks carry the full shingle sets, so every pair they report is a link.
     """
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     placed = stored(members.join(components.join(sizes, "component"), "node"), "near-duplicate-placed")
@@ -237,16 +236,16 @@ def _links_across(members: DataFrame, components: DataFrame, sets: DataFrame) ->
     placed = (
         placed.join(split, "bucket")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .join(sets.select(F.col("doc_id").alias("node"), "short"), "node")
+        .join(sets.select(F.col("doc_id").alias("node"), "shingles"), "node")
     )
-    member = F.struct("node", "component", "short", (F.col("component") != F.col("main")).alias("outside"))
+    member = F.struct("node", "component", "shingles", (F.col("component") != F.col("main")).alias("outside"))
     blocks = stored(placed.groupBy("bucket", "block").agg(F.collect_list(member).alias("inner")), "near-duplicate-blocks")
     outer = blocks.select("bucket", F.filter("inner", lambda m: m["outside"]).alias("outer")).where(F.size("outer") > 0)
     found = (
         outer.join(blocks.select("bucket", "inner"), "bucket").select("outer", "inner")
         .transform(in_batches, _link_blocks, "a long, b long", rows=BLOCK_ROWS)
     )
-    return _confirmed(stored(found.distinct(), "near-duplicate-found"), sets)
+    return stored(found.distinct(), "near-duplicate-found")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
