@@ -97,12 +97,15 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def learn_languages(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """A model learnt from the ``lang`` values of ``docs``, rows without one being ignored.
 
-    About ``most`` documents are used, chosen by a hash of their ids; what reaches the driver is
-    one count per language and feature.
+    Of each language about ``most`` documents are used, chosen by a hash of their ids, and all if it
+    has no more, so rare languages are learnt too; what reaches the driver is one count per
+    language and feature.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    share = min(1.0, most / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    shares = labelled.groupBy("lang").agg((F.lit(most) / F.count("*")).alias("share"))
+    sample = labelled.join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
+    ).select("text", "lang")
     counts = sample.transform(in_batches, _feature_counts, "lang string, feature long, n long")
     rows = cut(counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))).toPandas()
     languages = sorted(rows["lang"].unique())
