@@ -11,14 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialflow.llm import (
-    byte_pairs, exact_duplicates, languages, licenses, mixing, near_duplicates, quality, secret_scan, url_filter,
-    vector_search,
+    byte_pairs, exact_duplicates, languages, licenses, mixing, near_duplicates, phrases, quality, secret_scan, toxicity,
+    url_filter, vector_codes, vector_search,
 )
 
 #: Scores from here on count as good quality.
 GOOD_QUALITY = 0.3
-#: Fixed-point scale of embedding components.
+#: Scores from here on count as toxic.
+TOXIC = 0.3
+#: Fixed-point scales of embedding components, for searches and for codes.
 EMBEDDING_SCALE = 64.0
+CODE_SCALE = 4096.0
+#: How many collocations each language lists.
+TOP_COLLOCATIONS = 2000
 #: Of the vectors, every so many-th is a query.
 QUERY_STEP = 20
 #: Listed hosts and path prefixes with their verdicts.
@@ -103,3 +108,24 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     whole = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**62, F.floor(x).cast("double")).otherwise(x))
     vectors = _table(spark, source, "embeddings").select("vec_id", whole.alias("vector"))
     return vector_search.top_inner_products(vectors, F.col("vec_id") % QUERY_STEP == 0)
+
+
+def vector_code_table(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding as a short code, with its error and that of all embeddings of its label."""
+    vectors = _table(spark, source, "embeddings").withColumnRenamed("embedding", "vector")
+    return vector_codes.code_digests(*vector_codes.fit_codes(vectors, CODE_SCALE))
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labelled ones outside a held-out quarter."""
+    docs = _table(spark, source, "documents")
+    aside = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.learn_toxicity(docs, _table(spark, source, "labels").where(~aside))
+    return toxicity.find_toxic_clauses(docs, model).select(
+        "doc_id", aside.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "clauses"
+    )
+
+
+def language_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(_table(spark, source, "documents"), TOP_COLLOCATIONS)
