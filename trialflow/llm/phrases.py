@@ -168,10 +168,9 @@ class PhraseCounter:
 
     def sorted_run(self, lang: str, names: pa.Array, phrases: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids = [phrases >> _ID_BITS * i & (1 << _ID_BITS) - 1 for i in reversed(range(self.words))]
-        words = [names.take(pa.array(i)) for i in ids]
-        texts = pc.binary_join_element_wise(*words, " ") if self.words > 1 else words[0]
-        order = pc.array_sort_indices(texts)
-        run = pa.record_batch({"first": words[0], "phrase": texts, "count": counts}).take(order)
+        first, *others = [names.take(pa.array(i)) for i in ids]
+        others = pc.binary_join_element_wise(*others, " ") if others else pa.array([""] * len(first), pa.string())
+        run = pa.record_batch({"first": first, "others": others, "count": counts}).sort_by([("first", "ascending"), ("others", "ascending")])
         for start in range(0, len(run), _RUN_ROWS):
             part = run.slice(start, _RUN_ROWS)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), *part.columns], ["lang", *part.schema.names])
@@ -216,11 +215,12 @@ def count_phrases(docs: DataFrame, words: int, known: np.ndarray | None = None)
     Runs are shuffled by language and first word.  Phrases that begin with the same word are dealt
     to several partitions, since one word may begin a large share of all phrases.
     """
-    found = docs.transform(in_batches, _counted(words, known), "lang string, first string, phrase string, count long")
-    start = [F.col("lang"), F.col("first"), F.col("spread")]
+    found = docs.transform(in_batches, _counted(words, known), "lang string, first string, others string, count long")
+    start = ["lang", "first", "spread"]
+    phrase = F.concat_ws(" ", "first", "others") if words > 1 else F.col("first")
     return (
-        found.withColumn("spread", F.pmod(F.xxhash64("phrase"), F.lit(_SPREAD))).repartition(*start)
-        .groupBy(*start, "phrase").agg(F.sum("count").alias("count")).select("lang", "phrase", "count")
+        found.withColumn("spread", F.pmod(F.xxhash64("others"), F.lit(_SPREAD))).repartition(*start)
+        .groupBy(*start, "others").agg(F.sum("count").alias("count")).select("lang", phrase.alias("phrase"), "count")
     )
 
 
