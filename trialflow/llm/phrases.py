@@ -289,8 +289,11 @@ def collocations(docs: DataFrame, top: int) -> DataFrame:
     candidates = reduce(DataFrame.union, levels[1:]).withColumnRenamed("count", "a")
     best = _scored(candidates, reduce(DataFrame.union, levels[:-1])).join(_covered(candidates), ["lang", "phrase"], "left")
     best = best.where(F.col("around").isNull() | (100 * F.col("around") < COVERED_PERCENT * F.col("a")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.join(sized(totals), F.col("lang") == F.col("total_lang")).select(
+    best = best.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(_SPREAD)))
+    # One language may have most phrases: each slice of it is cut to the top before they meet.
+    for keys in (["lang", "slice"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return best.join(sized(totals), F.col("lang") == F.col("total_lang")).select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"
     )
