@@ -1,10 +1,14 @@
-"""Merging pages batch by batch, stopping and resuming, equals one load."""
+"""Pages added batch by batch, and a load that stops and resumes, equal one load."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import pages_df, study
 from trialflow.plans import incremental as inc
 from trialflow.plans import registry
+from trialflow.sources.tables import read_tables
 
 
 def _pages(spark):
@@ -23,47 +27,47 @@ def _pages(spark):
     return pages_df(spark, {"page_0001.json": p1, "page_0002.json": p2, "page_0003.json": p3})
 
 
-def _same(state_items, plan):
-    expected = dict(plan.tables.items())
-    expected["quarantine"] = plan.quarantine
-    expected["load_audit"] = plan.audit
-    for name, df in state_items:
-        got = sorted(map(tuple, df.select(*expected[name].columns).collect()))
-        assert got == sorted(map(tuple, expected[name].collect())), name
+def _rows(df, columns=None):
+    return sorted(map(tuple, df.select(*(columns or df.columns)).collect()), key=str)
+
+
+def _assert_same(plan, expected):
+    for (name, got), (_, wanted) in zip(plan.tables.items(), expected.tables.items(), strict=True):
+        assert _rows(got, wanted.columns) == _rows(wanted), name
+    assert _rows(plan.quarantine) == _rows(expected.quarantine)
+    assert _rows(plan.audit) == _rows(expected.audit)
 
 
-def test_batches_equal_one_load(spark, scratch):
+def test_batches_equal_one_load_also_when_one_is_repeated(spark, scratch):
     pages = _pages(spark)
-    state = inc.load_in_batches(spark, pages, f"{scratch}/log", pages_per_batch=1)
-    _same(state.items(), registry.load_pages(pages))
+    for batch, name in enumerate(["page_0001.json", "page_0002.json", "page_0003.json"]):
+        for _ in range(1 + batch % 2):
+            inc.add_pages(pages.filter(F.col("page_file") == name), scratch, batch)
+    _assert_same(inc.registry_so_far(spark, scratch), registry.load_pages(pages))
 
 
-def test_resume_after_stop_inside_a_batch(spark, scratch):
+def test_later_batches_keep_existing_rows_and_ids(spark, scratch):
     pages = _pages(spark)
-    root = f"{scratch}/log"
-    inc.load_in_batches(spark, pages, root, pages_per_batch=1, max_batches=1)
-    log = inc.BatchLog(spark, root)
-    partial = inc.merge_pages(inc.read_state(log), pages.filter(F.col("page_file") == "page_0002.json"))
-    log.write("trials", 1, partial.tables.trials)
-    assert log.committed() == [0]
-    assert inc.read_state(log).tables.trials.count() == 2
-    state = inc.load_in_batches(spark, pages, root, pages_per_batch=1)
-    assert log.committed() == [0, 1, 2]
-    _same(state.items(), registry.load_pages(pages))
+    inc.add_pages(pages.filter(F.col("page_file") != "page_0001.json"), scratch, 0)
+    before = {name: _rows(df) for name, df in inc.registry_so_far(spark, scratch).tables.items()}
+    inc.add_pages(pages.filter(F.col("page_file") == "page_0001.json"), scratch, 1)
+    counts = {row.table_name: row.row_count for row in inc.publish(spark, scratch).collect()}
+    for name, df in read_tables(spark, scratch).items():
+        assert set(before[name]) <= set(_rows(df)) and counts[name] == df.count(), name
+    assert counts["sponsors"] == 4 and counts["load_audit"] == 3
 
 
-def test_merge_keeps_existing_rows_and_ids(spark, scratch):
+def test_load_stopped_by_a_damaged_page_goes_on_after_its_repair(spark, scratch):
     pages = _pages(spark)
-    log = inc.BatchLog(spark, f"{scratch}/log")
-    old = pages.filter(F.col("page_file") != "page_0001.json")
-    new = pages.filter(F.col("page_file") == "page_0001.json")
-    before = inc.apply_batch(log, 0, old)
-    after = inc.apply_batch(log, 1, new)
-    kept = sorted(map(tuple, before.tables.sponsors.collect()))
-    assert set(kept) <= set(map(tuple, after.tables.sponsors.collect()))
-    ordered = pages.withColumn("k", F.when(F.col("page_file") == "page_0001.json", "2").otherwise(
-        F.concat(F.lit("1"), F.col("page_file"))))
-    fresh = inc.apply_batch(inc.BatchLog(spark, f"{scratch}/one"), 0, ordered, order_key=F.col("k"))
-    for (name, a), (_, b) in zip(after.items(), fresh.items()):
-        cols = [c for c in a.columns if c != "running_loaded"]
-        assert sorted(map(tuple, a.select(*cols).collect())) == sorted(map(tuple, b.select(*cols).collect())), name
+    damaged = pages.withColumn("body", F.when(F.col("page_file") == "page_0002.json", "{").otherwise(F.col("body")))
+    with pytest.raises(Exception, match="MALFORMED|not a JSON array"):
+        registry.run_load(spark, damaged.repartition(3, "page_file"), scratch)
+    staged = f"{scratch}/_staging/validated"
+    registry.stage_validated(pages.filter(F.col("page_file") == "page_0001.json"), staged)
+    before = set(os.listdir(staged))
+    registry.run_load(spark, pages, scratch, resume=True)
+    assert before <= set(os.listdir(staged)) and spark.read.parquet(staged).count() == 7
+    expected = registry.load_pages(pages)
+    for (name, got), (_, wanted) in zip(read_tables(spark, scratch).items(), expected.tables.items(), strict=True):
+        assert _rows(got) == _rows(wanted, got.columns), name
+    assert _rows(spark.read.parquet(f"{scratch}/load_audit")) == _rows(expected.audit)

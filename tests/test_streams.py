@@ -5,9 +5,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from trialflow.operators import feed
 from trialflow.plans import incremental as inc
+from trialflow.plans import reports
 from trialflow.streaming import feed as feed_stream
 from trialflow.streaming import pages as page_stream
 
@@ -24,43 +26,55 @@ def _land(table: pa.Table, folder: str, rows_per_file: int, first: int, last: in
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-def test_feed_stream_restart_and_compaction(spark, data_root, scratch, monkeypatch):
-    monkeypatch.setattr(feed_stream, "COMPACT_EVERY", 2)
-    src = os.path.join(data_root, "sf0.01", "study_records.parquet")
-    table = pq.read_table(src).sort_by([("received_at", "ascending"), ("record_id", "ascending")])
-    folder, root = os.path.join(scratch, "landing"), os.path.join(scratch, "current")
-    schema = spark.read.parquet(src).schema
-    n_files = -(-table.num_rows // 150)
-    _land(table, folder, 150, 0, 3)
-    feed_stream.stream_study_updates(
-        spark, feed_stream.record_stream(spark, folder, schema), root, f"{root}/_ckpt"
-    ).awaitTermination()
-    _land(table, folder, 150, 3, n_files)
-    feed_stream.stream_study_updates(
-        spark, feed_stream.record_stream(spark, folder, schema), root, f"{root}/_ckpt"
-    ).awaitTermination()
-    got = feed_stream.current_table(spark, root)
-    expected = feed.apply_study_updates(spark.read.parquet(src)).select(*feed.CURRENT_COLUMNS)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-    log = inc.BatchLog(spark, root, feed_stream.FEED_DDL)
-    assert len(log.committed()) == n_files
-    assert any(log.commit_info(b).get("compacted") for b in log.committed())
+def _in_two_runs(spark, source, order, rows_per_file, scratch, start):
+    """Run a stream over the first files of a table, land the rest and run it again."""
+    table = pq.read_table(source).sort_by([(name, "ascending") for name in order])
+    folder = os.path.join(scratch, "landing")
+    files = -(-table.num_rows // rows_per_file)
+    for first, last in ((0, files // 2), (files // 2, files)):
+        _land(table, folder, rows_per_file, first, last)
+        start(folder).awaitTermination()
+    return files
+
+
+def test_feed_streams_restart(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.01", "study_records.parquet")
+    records = spark.read.parquet(source)
 
+    def start(folder):
+        stream = feed_stream.record_stream(spark, folder, records.schema)
+        feed_stream.stream_daily_update_counts(stream, f"{scratch}/daily", f"{scratch}/daily_checkpoint").awaitTermination()
+        return feed_stream.stream_study_updates(stream, f"{scratch}/current", f"{scratch}/checkpoint")
+
+    _in_two_runs(spark, source, ["received_at", "record_id"], 150, scratch, start)
+    expected = feed.apply_study_updates(records).select(*feed.CURRENT_COLUMNS)
+    got = feed_stream.current_table(spark, f"{scratch}/current")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
-def test_page_stream_restart(spark, data_root, scratch):
-    src = os.path.join(data_root, "odd", "registry_pages.parquet")
-    table = pq.read_table(src, columns=["page_file", "saved_at", "body"]).sort_by(
-        [("saved_at", "ascending"), ("page_file", "ascending")]
+    day = F.to_date("received_at").alias("day")
+    found = feed.deliveries(records).groupBy(day).agg(
+        F.count("*").alias("deliveries"), F.count_distinct(F.when(F.length("nct_id") > 0, F.col("nct_id"))).alias("trials")
     )
-    folder, root = os.path.join(scratch, "landing"), os.path.join(scratch, "tables")
-    _land(table, folder, 1, 0, 1)
-    page_stream.stream_load_pages(spark, page_stream.page_stream(spark, folder), root, f"{root}/_ckpt").awaitTermination()
-    _land(table, folder, 1, 1, table.num_rows)
-    page_stream.stream_load_pages(spark, page_stream.page_stream(spark, folder), root, f"{root}/_ckpt").awaitTermination()
-    got = inc.read_state(inc.BatchLog(spark, root, page_stream.STREAM_DDL))
-    pages = spark.read.parquet(src).select("page_file", "saved_at", "body")
-    once = inc.apply_batch(inc.BatchLog(spark, os.path.join(scratch, "once")), 0, pages,
-                           order_key=page_stream.arrival_key())
-    for (name, a), (_, b) in zip(got.items(), once.items()):
-        cols = [c for c in b.columns if c != "running_loaded"]
-        assert sorted(map(tuple, a.select(*cols).collect())) == sorted(map(tuple, b.select(*cols).collect())), name
+    late = {r.day: r["count"] for r in feed.late_deliveries(records).groupBy(day).count().collect()}
+    expected = sorted((r.day, r.deliveries, r.trials, late.get(r.day, 0)) for r in found.collect())
+    assert list(map(tuple, feed_stream.daily_counts(spark, f"{scratch}/daily").collect())) == expected and late
+
+
+def test_page_streams_restart(spark, data_root, scratch):
+    source = os.path.join(data_root, "odd", "registry_pages.parquet")
+    tables = f"{scratch}/tables"
+
+    def start(folder):
+        stream = page_stream.page_stream(spark, folder)
+        page_stream.stream_kpis(spark, stream, f"{scratch}/kpis", f"{scratch}/kpi_checkpoint").awaitTermination()
+        return page_stream.stream_load_pages(stream, tables, f"{scratch}/checkpoint")
+
+    files = _in_two_runs(spark, source, ["saved_at", "page_file"], 1, scratch, start)
+    pages = spark.read.parquet(source)
+    inc.add_pages(pages, f"{scratch}/once", 0, page_stream.arrival_key())
+    got, once = inc.registry_so_far(spark, tables), inc.registry_so_far(spark, f"{scratch}/once")
+    for (name, a), (_, b) in zip(got.tables.items(), once.tables.items(), strict=True):
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str), name
+    expected = reports.q1_1_kpis(once.tables).collect()
+    assert page_stream.latest_kpis(spark, f"{scratch}/kpis").collect() == expected
+    assert spark.read.parquet(f"{scratch}/kpis/kpis").select("batch").distinct().count() >= files

@@ -1,270 +1,51 @@
-"""Incremental loading: merge new pages into stored tables, batch by batch.
+"""Registry tables from pages that arrive batch by batch.
 
-Storage layout under a root folder: every table is a set of batch folders
-``<table>/batch=NNNNNN`` holding only the rows that batch added, and a batch
-becomes visible when its marker ``_commits/NNNNNN`` is written, after all of its
-table folders.  Readers only read committed batches, so a run stopped anywhere,
-even inside a page, leaves each table with all or none of a page's rows.  A
-retried batch overwrites its own folders, so replaying one is harmless.
+Adding a batch parses and validates its own pages and reads nothing of earlier ones, so its
+cost does not grow with what is stored.  The six tables are derived from all stored studies
+whenever they are published, as often as readers need them.
 
-Merging keeps what is stored: trials keep their first values, sponsors their
-first class, ids never change, and new sponsors, conditions and sites get ids
-after the current maximum in the new pages' encounter order.  Rows are appended,
-never rewritten; the stored ids, names and links are read to tell which rows are new.
+The encounter order is batch by batch, so everything that was there before wins: trials keep
+their values, sponsors their class, and all ids stay as they are when later batches come.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialflow.operators.extract import explode_conditions, explode_locations, explode_sponsors, flatten_trials
-from trialflow.operators.ids import assign_ids, running_totals
-from trialflow.operators.normalize import (
-    RegistryTables,
-    _first_mention_dimension,
-    dedupe_trials,
-    named_conditions,
-    named_sponsor_mentions,
-)
-from trialflow.operators.validate import valid_studies, validate_studies
-from trialflow.plans.registry import stage_validated
-from trialflow.schemas import AUDIT_DDL, QUARANTINE_DDL, TABLE_DDL
-from trialflow.session import hadoop_fs
-from trialflow.sources.pages import parse_pages
-
-EXTRA_DDL = {"quarantine": QUARANTINE_DDL, "load_audit": AUDIT_DDL}
-ALL_DDL = {**TABLE_DDL, **EXTRA_DDL}
-
-
-def _cols(ddl: str) -> list[str]:
-    return [c.strip().split(" ")[0] for c in ddl.split(",")]
-
-
-class BatchLog:
-    """Committed, append-only batches of several tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str, ddl: dict[str, str] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.ddl = ddl or ALL_DDL
-
-    def _path(self, table: str, batch: int) -> str:
-        return f"{self.root}/{table}/batch={batch:06d}"
-
-    def committed(self) -> list[int]:
-        fs, path = hadoop_fs(self.spark, f"{self.root}/_commits")
-        if not fs.exists(path):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit())
-
-    def commit_info(self, batch: int) -> dict:
-        fs, path = hadoop_fs(self.spark, f"{self.root}/_commits/{batch:06d}")
-        stream = fs.open(path)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            return json.loads(reader.readLine())
-        finally:
-            stream.close()
-
-    def write(self, table: str, batch: int, df: DataFrame) -> None:
-        df.select(*_cols(self.ddl[table])).write.mode("overwrite").parquet(self._path(table, batch))
-
-    def commit(self, batch: int, info: dict) -> None:
-        fs, path = hadoop_fs(self.spark, f"{self.root}/_commits/{batch:06d}")
-        fs.mkdirs(path.getParent())
-        tmp = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/.{batch:06d}.tmp")
-        out = fs.create(tmp, True)
-        out.write(bytearray(json.dumps(info).encode("utf-8")))
-        out.close()
-        fs.rename(tmp, path)
-
-    def read(self, table: str, upto: int | None = None) -> DataFrame:
-        batches = [b for b in self.committed() if upto is None or b <= upto]
-        paths = [self._path(table, b) for b in batches]
-        reader = self.spark.read.schema(self.ddl[table])
-        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], self.ddl[table])
-
-
-@dataclass
-class LoadState:
-    """The stored registry: six tables, the quarantine and the per-page audit."""
-
-    tables: RegistryTables
-    quarantine: DataFrame
-    audit: DataFrame
-
-    def items(self):
-        return self.tables.items() + [("quarantine", self.quarantine), ("load_audit", self.audit)]
-
-
-def read_state(log: BatchLog, upto: int | None = None) -> LoadState:
-    t = RegistryTables(**{n: log.read(n, upto) for n in TABLE_DDL})
-    return LoadState(t, log.read("quarantine", upto), log.read("load_audit", upto))
-
-
-def _max(df: DataFrame, col: str) -> int:
-    return int(df.agg(F.max(col)).first()[0] or 0)
-
-
-def page_keys(new_pages: DataFrame, order_key: F.Column | None = None) -> DataFrame:
-    """``(page_file, page_key)``: each page with a sortable text of its encounter order."""
-    key = order_key if order_key is not None else F.col("page_file")
-    return new_pages.select("page_file", key.cast("string").alias("page_key"))
-
+from trialflow.plans.registry import LoadPlan, plan_from_validated, stage_validated, written_counts
+from trialflow.sources.tables import table_outputs, write_all
 
-def merge_pages(
-    state: LoadState, new_pages: DataFrame, order_key: F.Column | None = None, validated: DataFrame | None = None
-) -> LoadState:
-    """The rows that merging ``new_pages`` adds to ``state`` (lazy, added rows only).
 
-    ``new_pages`` holds ``page_file`` and ``body``; ``order_key`` is a sortable
-    page-level expression giving their encounter order (default: ``page_file``).
-    ``validated`` may supply the already parsed and validated studies of those
-    pages (a staged table), so the JSON is parsed once per batch.  Existing rows
-    win every first-wins rule.  The id offsets and the loaded total are single
-    scalars read from the stored tables.
-    """
-    keys = page_keys(new_pages, order_key)
-    if validated is None:
-        validated = validate_studies(parse_pages(new_pages.select("page_file", "body")))
-    # The normalisation operators order by "page_file"; within a merge that
-    # column carries the page's encounter key instead of its name.
-    ordered = validated.join(keys, "page_file").withColumn("page_file", F.col("page_key"))
-    studies = valid_studies(ordered)
-    t = state.tables
-
-    trials = dedupe_trials(flatten_trials(studies)).join(t.trials.select("nct_id"), "nct_id", "left_anti")
-
-    mentions = named_sponsor_mentions(explode_sponsors(studies))
-    fresh_names = mentions.join(t.sponsors.select("sponsor_name"), "sponsor_name", "left_anti")
-    new_sponsors = _first_mention_dimension(
-        fresh_names, "sponsor_name", "mention_pos", "sponsor_id", {"sponsor_class": "sponsor_class"}
-    ).withColumn("sponsor_id", F.col("sponsor_id") + F.lit(_max(t.sponsors, "sponsor_id")))
-    sponsors_now = t.sponsors.select("sponsor_id", "sponsor_name").unionByName(
-        new_sponsors.select("sponsor_id", "sponsor_name")
-    )
-    sponsor_links = (
-        mentions.select("nct_id", "sponsor_name", "lead_or_collaborator")
-        .distinct()
-        .join(sponsors_now, "sponsor_name")
-        .select("nct_id", "sponsor_id", "lead_or_collaborator")
-        .join(t.trial_sponsors, ["nct_id", "sponsor_id", "lead_or_collaborator"], "left_anti")
-    )
-
-    conds = named_conditions(explode_conditions(studies))
-    fresh_conds = conds.join(t.conditions.select("condition_name"), "condition_name", "left_anti")
-    new_conditions = _first_mention_dimension(fresh_conds, "condition_name", "cond_pos", "condition_id", {}).withColumn(
-        "condition_id", F.col("condition_id") + F.lit(_max(t.conditions, "condition_id"))
-    )
-    conditions_now = t.conditions.unionByName(new_conditions)
-    condition_links = (
-        conds.select("nct_id", "condition_name")
-        .distinct()
-        .join(conditions_now, "condition_name")
-        .select("nct_id", "condition_id")
-        .join(t.trial_conditions, ["nct_id", "condition_id"], "left_anti")
-    )
-
-    sites = assign_ids(explode_locations(studies), ["page_file", "study_pos", "site_pos"], "location_id").withColumn(
-        "location_id", F.col("location_id") + F.lit(_max(t.locations, "location_id"))
-    )
-
-    rejected = validated.filter(~F.col("valid")).select("page_file", "study_pos", "nct_id", "reason", "study_json")
-    loaded_before = int(state.audit.agg(F.sum("loaded")).first()[0] or 0)
-    per_page = validated.groupBy("page_file").agg(
-        F.count_if(F.col("valid")).alias("loaded"), F.count_if(~F.col("valid")).alias("skipped")
-    )
-    counts = keys.join(per_page, "page_file", "left").select(
-        "page_file",
-        "page_key",
-        F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
-        F.coalesce("skipped", F.lit(0)).cast("bigint").alias("skipped"),
-    )
-    audit = running_totals(counts, "page_key", "loaded", "_before").select(
-        "page_file",
-        "loaded",
-        "skipped",
-        (F.col("_before") + F.col("loaded") + F.lit(loaded_before)).cast("bigint").alias("running_loaded"),
-    )
-    added = RegistryTables(
-        trials=trials,
-        sponsors=new_sponsors,
-        conditions=new_conditions,
-        locations=sites.select(*_cols(TABLE_DDL["locations"])),
-        trial_sponsors=sponsor_links,
-        trial_conditions=condition_links,
-    )
-    return LoadState(added, rejected, audit)
+def add_pages(pages: DataFrame, root: str, batch: int, order: Column | None = None) -> None:
+    """Store the studies of ``pages`` (``page_file``, ``body``) under ``root`` as batch number ``batch``.
 
-
-def apply_batch(
-    log: BatchLog, batch: int, new_pages: DataFrame, order_key: F.Column | None = None, extras=None
-) -> LoadState:
-    """Merge ``new_pages`` as batch ``batch`` and commit it; a committed batch is skipped.
-
-    ``extras(previous, added)`` may return further ``{table: rows}`` to store with
-    the batch, inside the same commit.
+    ``order`` is a text by which pages of the batch are sorted, by default their name; no two may
+    be equal.  Adding a batch again replaces it.
     """
-    if batch in log.committed():
-        return read_state(log, batch)
-    previous = read_state(log, batch - 1)
-    staged = f"{log.root}/_staging/batch={batch:06d}"
-    stage_validated(new_pages.select("page_file", "body"), staged)
-    validated = log.spark.read.parquet(staged)
-    added = merge_pages(previous, new_pages, order_key, validated)
-    outputs = list(added.items()) + list((extras(previous, added) if extras else {}).items())
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        for future in [pool.submit(log.write, name, batch, df) for name, df in outputs]:
-            future.result()
-    pages = [r["page_file"] for r in new_pages.select("page_file").collect()]
-    log.commit(batch, {"pages": sorted(pages)})
-    return read_state(log, batch)
-
-
-def page_batches(pages: DataFrame, pages_per_batch: int) -> list[list[str]]:
-    """Page names in encounter order, cut into consecutive batches (names only)."""
-    names = [r["page_file"] for r in pages.select("page_file").orderBy("page_file").collect()]
-    return [names[i : i + pages_per_batch] for i in range(0, len(names), pages_per_batch)]
-
-
-def load_in_batches(
-    spark: SparkSession, pages: DataFrame, root: str, pages_per_batch: int = 1, max_batches: int | None = None
-) -> LoadState:
-    """Load ``pages`` in page-name order, ``pages_per_batch`` at a time, resuming after
-    the last committed batch.  ``max_batches`` bounds the work done in this call."""
-    log = BatchLog(spark, root)
-    done = log.committed()
-    committed_pages = set()
-    for b in done:
-        committed_pages.update(log.commit_info(b)["pages"])
-    todo = [b for b in page_batches(pages, pages_per_batch) if not set(b) <= committed_pages]
-    next_batch = (done[-1] + 1) if done else 0
-    for i, names in enumerate(todo):
-        if max_batches is not None and i >= max_batches:
-            break
-        remaining = [n for n in names if n not in committed_pages]
-        apply_batch(log, next_batch + i, pages.filter(F.col("page_file").isin(remaining)))
-    return read_state(log)
-
-
-def state_counts(state: LoadState, before: LoadState | None = None, names: list[str] | None = None) -> DataFrame:
-    """``(table_name, row_count)`` of a stored state, plus ``added_rows`` when
-    ``before`` is given.  Counts are one scalar per table."""
-    spark = state.audit.sparkSession
-    prev = dict(before.items()) if before is not None else {}
-    rows = []
-    for name, df in state.items():
-        if names and name not in names:
-            continue
-        n = df.count()
-        rows.append((name, n, n - prev[name].count()) if before is not None else (name, n))
-    ddl = "table_name string, row_count bigint" + (", added_rows bigint" if before is not None else "")
-    return spark.createDataFrame(rows, ddl)
+    key = F.concat(F.format_string("%012d|", F.lit(batch)), F.col("page_file") if order is None else order)
+    pages.select("page_file", key.alias("page_key")).write.mode("overwrite").parquet(f"{root}/_pages/batch={batch}")
+    stage_validated(pages.select("page_file", "body"), f"{root}/_studies/batch={batch}")
+
+
+def registry_so_far(spark: SparkSession, root: str) -> LoadPlan:
+    """The tables, quarantine and audit of all batches added under ``root``."""
+    pages = spark.read.parquet(f"{root}/_pages")
+    studies = spark.read.parquet(f"{root}/_studies").join(pages, ["batch", "page_file"])
+    by_order = studies.withColumn("page_file", F.col("page_key"))
+    plan = plan_from_validated(pages.select(F.col("page_key").alias("page_file")), by_order)
+    names = pages.select(F.col("page_key"), F.col("page_file").alias("name"))
+    audit = plan.audit.join(names, plan.audit["page_file"] == names["page_key"]).select(
+        F.col("name").alias("page_file"), "loaded", "skipped", "running_loaded"
+    )
+    rejected = studies.where(~F.col("valid")).select(*plan.quarantine.columns)
+    return LoadPlan(studies, plan.tables, rejected, audit)
+
+
+def publish(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tables of all batches under ``root``, replacing earlier ones; returns their row counts."""
+    plan = registry_so_far(spark, root)
+    write_all(table_outputs(plan.tables, root) + [
+        ("quarantine", plan.quarantine, f"{root}/quarantine"), ("load_audit", plan.audit, f"{root}/load_audit"),
+    ])
+    return written_counts(spark, root)

@@ -476,8 +476,21 @@ def merge_new_pages(spark, source_dir, cut=None):
         cut = all_pages.agg(F.median(F.col("saved_at").cast("timestamp").cast("double"))).first()[0]
     at = F.col("saved_at").cast("timestamp").cast("double")
     cut = F.lit(cut).cast("timestamp").cast("double")
-    log = inc.BatchLog(spark, job_dir(spark, "merge_new_pages"))
-    before = inc.apply_batch(log, 0, all_pages.filter(at < cut))
-    after = inc.apply_batch(log, 1, all_pages.filter(at >= cut))
-    names = ["trials", "sponsors", "conditions", "locations", "trial_sponsors", "trial_conditions", "quarantine"]
-    return inc.state_counts(after, before, names)
+    root = job_dir(spark, "merge_new_pages")
+    inc.add_pages(all_pages.filter(at < cut), root, 0)
+    before = {row.table_name: row.row_count for row in inc.publish(spark, root).collect()}
+    inc.add_pages(all_pages.filter(at >= cut), root, 1)
+    earlier = spark.createDataFrame(list(before.items()), "table_name string, earlier bigint")
+    after = inc.publish(spark, root).filter("table_name != 'load_audit'").join(earlier, "table_name")
+    return after.select("table_name", "row_count", (F.col("row_count") - F.col("earlier")).alias("added_rows"))
+
+
+def sync_registry_with_feed(spark, source_dir):
+    """Load the pages, bring the tables up to date with the feed, and list what each trial then has."""
+    from trialflow.plans import sync
+
+    loaded, updated = job_dir(spark, "registry"), job_dir(spark, "synced_registry")
+    registry.run_load(spark, pages(spark, source_dir), loaded)
+    versions = sync.page_versions(validate.valid_studies(spark.read.parquet(f"{loaded}/_staging/validated")))
+    tables = sync.sync_registry(spark, table_store.read_tables(spark, loaded), versions, _records(spark, source_dir), updated)
+    return sync.trial_contents(tables, spark.read.parquet(f"{updated}/trial_versions"))

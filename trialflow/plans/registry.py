@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trialflow.operators.normalize import RegistryTables, normalize_studies
 from trialflow.operators.quality import load_audit, table_counts
 from trialflow.operators.validate import quarantine, valid_studies, validate_studies
+from trialflow.session import hadoop_fs
 from trialflow.sources.pages import parse_pages
 from trialflow.sources.tables import read_tables, table_outputs, write_all
 
@@ -53,25 +54,34 @@ def registry_tables(pages: DataFrame) -> RegistryTables:
 STAGED_COLUMNS = ["page_file", "study_pos", "nct_id", "valid", "reason", "protocol", "has_results", "study_json"]
 
 
-def stage_validated(pages: DataFrame, path: str) -> None:
+def stage_validated(pages: DataFrame, path: str, resume: bool = False) -> None:
     """Parse and validate ``pages`` once and store the result at ``path``.
 
-    The JSON text is kept only for rejected studies, which the quarantine needs.
+    The JSON text is kept only for rejected studies, which the quarantine needs.  Every task puts
+    its file in place when it ends, and a page lies in one file.  So a stopped run leaves whole
+    pages, and with ``resume`` only the others are parsed.
     """
+    if resume:
+        fs, folder = hadoop_fs(pages.sparkSession, path)
+        if fs.exists(folder):
+            done = pages.sparkSession.read.schema("page_file string").parquet(path).distinct()
+            pages = pages.join(done, "page_file", "left_anti")
     validated = validate_studies(parse_pages(pages))
-    validated.select(
-        *STAGED_COLUMNS[:-1], F.when(~F.col("valid"), F.to_json("study")).alias("study_json")
-    ).write.mode("overwrite").parquet(path)
+    staged = validated.select(*STAGED_COLUMNS[:-1], F.when(~F.col("valid"), F.to_json("study")).alias("study_json"))
+    writer = staged.write.mode("append" if resume else "overwrite")
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
 
 
-def run_load(spark: SparkSession, pages: DataFrame, dest: str) -> DataFrame:
+def run_load(spark: SparkSession, pages: DataFrame, dest: str, resume: bool = False) -> DataFrame:
     """Load ``pages`` into ``dest``: six tables, ``quarantine`` and ``load_audit``.
 
     Returns one row per written table with its row count as read back.  Ids
     restart at 1 on every run and each table replaces its earlier contents.
+    With ``resume`` the run goes on from the pages that a stopped run at ``dest``
+    had finished; its tables equal those of an uninterrupted one.
     """
     staged_path = f"{dest}/_staging/validated"
-    stage_validated(pages, staged_path)
+    stage_validated(pages, staged_path, resume)
     staged = spark.read.parquet(staged_path)
     plan = plan_from_validated(pages.select("page_file"), staged)
     outputs = table_outputs(plan.tables, dest) + [

@@ -1,173 +1,100 @@
-"""Continuous application of the study change feed, with exactly-once batches.
-
-Both streams keep their results in a batch log (see ``trialflow.plans.incremental``)
-keyed by Spark's batch id, so a restart from the stream checkpoint neither loses
-nor repeats a delivery.
-
-* ``stream_study_updates`` upserts each batch into the current-trials table: a
-  repeated delivery or a late older version never replaces a newer row.  Each
-  batch stores only its own rows; the table is their maximum by version.
-* ``stream_daily_update_counts`` counts deliveries, trials touched and late
-  deliveries per arrival day.  Its state is append-only: delivery ids already
-  seen, the newest version date per trial, and the (day, trial) pairs counted.
+"""Continuous application of the study change feed.
+
+Each batch is stored under its number, and a batch that Spark replays after a stop replaces
+itself, so a restart from the checkpoint neither loses nor repeats a delivery.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
+from trialflow.functions.scalars import parse_partial_date
 from trialflow.operators import feed
-from trialflow.operators.sequence import sequence_neighbors
-from trialflow.plans.incremental import BatchLog
-
-CURRENT_DDL = (
-    "nct_id string, brief_title string, official_title string, overall_status string, phase string, "
-    "study_type string, enrollment_count int, start_date date, completion_date date, "
-    "primary_completion_date date, why_stopped string, has_results boolean, "
-    "primary_intervention_type string, primary_intervention_name string, version_date date, "
-    "received_at timestamp_ntz, record_id bigint"
-)
-FEED_DDL = {
-    "current": CURRENT_DDL,
-    "current_parts": CURRENT_DDL,
-    "seen": "record_id bigint, day date",
-    "trial_max": "nct_id string, max_version date",
-    "day_trials": "day date, nct_id string",
-    "day_parts": "day date, deliveries bigint, trials bigint, late bigint",
-}
-
-
-def record_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Feed rows landing in ``folder`` (Parquet files) as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
+COUNTS = ["deliveries", "trials", "late"]
 
-# A full current table is written every this many batches; reads merge the
-# latest full table with the per-batch parts after it.
-COMPACT_EVERY = 16
 
+def record_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    """Feed rows landing in ``folder`` (Parquet files) as a stream."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
-def _committed_current(log: BatchLog) -> DataFrame:
-    """The current-trials table over every committed batch.
 
-    The newest version per trial is a maximum by version key, which is associative:
-    the table equals the maximum over the latest compacted table and every later
-    batch's own newest rows, in any order.
-    """
-    done = log.committed()
-    compacted = [b for b in done if log.commit_info(b).get("compacted")]
-    base = compacted[-1] if compacted else None
-    reader = log.spark.read.schema(CURRENT_DDL)
-    parts = [log._path("current_parts", b) for b in done if base is None or b > base]
-    if base is not None:
-        parts.append(log._path("current", base))
-    if not parts:
-        return log.spark.createDataFrame([], CURRENT_DDL)
-    return feed.newest_per_trial(reader.parquet(*parts))
-
-
-def stream_study_updates(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str):
-    """Start upserting the feed stream into the current-trials table under ``root``.
-
-    Each batch stores only its own newest row per trial, so a batch costs its own
-    size, not the table's; every ``COMPACT_EVERY`` batches a full table is written
-    so that reads stay short.  A repeated delivery or a late older version loses
-    to the stored newer row when the parts are merged.
+def stream_study_updates(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Start keeping the newest version of every trial in the feed under ``root``.
+
+    A batch stores its own newest row of each trial, so it costs its own size, not the table's.
     """
-    log = BatchLog(spark, root, FEED_DDL)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in log.committed():
-            return
-        part = feed.apply_study_updates(batch)
-        log.write("current_parts", batch_id, part)
-        compact = (batch_id + 1) % COMPACT_EVERY == 0
-        if compact:
-            merged = _committed_current(log).unionByName(log.spark.read.schema(CURRENT_DDL).parquet(
-                log._path("current_parts", batch_id)))
-            log.write("current", batch_id, feed.newest_per_trial(merged))
-        log.commit(batch_id, {"kind": "current", "compacted": compact})
-
-    return (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    def add(batch: DataFrame, number: int) -> None:
+        feed.apply_study_updates(batch).write.mode("overwrite").parquet(f"{root}/newest/batch={number}")
+
+    return stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current-trials table the stream under ``root`` has committed."""
-    return _committed_current(BatchLog(spark, root, FEED_DDL)).select(*feed.CURRENT_COLUMNS)
+    """The current-trials table: of each trial the newest row of any batch, late and repeated ones losing."""
+    return feed.newest_per_trial(spark.read.parquet(f"{root}/newest").drop("batch")).select(*feed.CURRENT_COLUMNS)
 
 
-def daily_counts_step(log: BatchLog, batch: DataFrame, batch_id: int) -> dict:
-    """The state rows one feed batch adds to the daily counts.
+def _count_deliveries(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Counts per day for the new deliveries of one trial.
 
-    Copies of a delivery arrive at the same time, so only ids seen on the batch's own days are read.
+    The state holds the last delivery's arrival and id, the newest version and the last counted
+    day; -1 stands for a missing version.
     """
-    day = F.to_date("received_at")
-    first, last = batch.agg(F.min(day), F.max(day)).first()
-    seen = log.read("seen").filter(F.col("day").between(F.lit(first), F.lit(last)))
-    fresh = feed.deliveries(batch).join(seen.select("record_id"), "record_id", "left_anti").select(
-        "record_id", "received_at", "nct_id", "version_date", day.alias("day")
-    ).checkpoint()
-    ided = feed.identified(fresh)
-    prior = log.read("trial_max").groupBy("nct_id").agg(F.max("max_version").alias("prior"))
-    within = sequence_neighbors(ided, "nct_id", [F.col(c) for c in feed.ARRIVAL], [], max_date="version_date")
-    flagged = (
-        within.join(prior, "nct_id", "left")
-        .withColumn("newer_version_date", F.greatest(F.col("prior"), F.col("max_before")))
-        .withColumn("late", feed.late_flag())
-    )
-    new_pairs = (
-        ided.select("day", "nct_id").distinct().join(log.read("day_trials"), ["day", "nct_id"], "left_anti")
-    )
-    deliveries = fresh.groupBy("day").agg(F.count(F.lit(1)).alias("deliveries"))
-    trials = new_pairs.groupBy("day").agg(F.count(F.lit(1)).alias("trials"))
-    late = flagged.groupBy("day").agg(F.count_if("late").alias("late"))
-    parts = (
-        deliveries.join(trials, "day", "full_outer")
-        .join(late, "day", "full_outer")
-        .select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("deliveries", "trials", "late")])
+    last_at, last_id, newest, last_day = state.get if state.exists else (-(2**62), -1, -1, -1)
+    days: dict[int, list[int]] = {}
+    rows = pd.concat(frames).sort_values(["at", "record_id"])
+    for at, record, version, day, identified in rows[["at", "record_id", "version", "day", "identified"]].itertuples(index=False):
+        if (at, record) <= (last_at, last_id):
+            continue
+        counts = days.setdefault(day, [0, 0, 0])
+        counts[0] += 1
+        if identified:
+            counts[1] += day != last_day
+            counts[2] += version < newest
+        last_at, last_id, newest, last_day = at, record, max(newest, version), day
+    state.update((int(last_at), int(last_id), int(newest), int(last_day)))
+    yield pd.DataFrame([(day, *counts) for day, counts in days.items()], columns=["day", *COUNTS])
+
+
+def stream_daily_update_counts(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Start counting deliveries, trials and late deliveries per arrival day under ``root``.
+
+    The stream must come in arrival order.  What was seen of each trial is in Spark's streaming
+    state.  A delivery without a trial id is counted by itself and never late.
+    """
+    study = F.col("protocolSection")
+    nct_id = study["identificationModule"]["nctId"]
+    identified = F.coalesce(F.length(nct_id) > 0, F.lit(False))
+    version = F.unix_date(parse_partial_date(study["statusModule"]["lastUpdatePostDateStruct"]["date"]))
+    since = F.lit("1970-01-01").cast("timestamp_ntz")
+    rows = stream.select(
+        F.when(identified, nct_id).otherwise(F.lit("")).alias("nct_id"),
+        F.when(identified, F.lit(-1)).otherwise(F.col("record_id")).alias("alone"),
+        F.timestamp_diff("MICROSECOND", since, F.col("received_at")).alias("at"), "record_id",
+        F.coalesce(version + 1_000_000, F.lit(-1)).cast("bigint").alias("version"),
+        F.unix_date(F.to_date("received_at")).cast("bigint").alias("day"), identified.alias("identified"),
     )
-    return {
-        "seen": fresh.select("record_id", "day"),
-        "trial_max": ided.groupBy("nct_id").agg(F.max("version_date").alias("max_version")),
-        "day_trials": new_pairs,
-        "day_parts": parts,
-    }
-
-
-def stream_daily_update_counts(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str):
-    """Start counting the feed stream per arrival day under ``root``."""
-    log = BatchLog(spark, root, FEED_DDL)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in log.committed():
-            return
-        batch = batch.persist()
-        try:
-            for name, df in daily_counts_step(log, batch, batch_id).items():
-                log.write(name, batch_id, df)
-            log.commit(batch_id, {"kind": "daily"})
-        finally:
-            batch.unpersist()
-
-    return (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    counts = rows.groupBy("nct_id", "alone").applyInPandasWithState(
+        _count_deliveries, "day bigint, deliveries bigint, trials bigint, late bigint",
+        "last_at bigint, last_id bigint, newest bigint, last_day bigint", "append", GroupStateTimeout.NoTimeout,
     )
 
+    def add(batch: DataFrame, number: int) -> None:
+        days = batch.groupBy("day").agg(*[F.sum(name).alias(name) for name in COUNTS])
+        days.write.mode("overwrite").parquet(f"{root}/days/batch={number}")
+
+    return counts.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The per-day counts over every committed batch."""
-    parts = BatchLog(spark, root, FEED_DDL).read("day_parts")
-    return (
-        parts.groupBy("day")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("deliveries", "trials", "late")])
-        .orderBy("day")
-    )
+    """The counts per day over every batch."""
+    days = spark.read.parquet(f"{root}/days").groupBy(F.date_from_unix_date(F.col("day").cast("int")).alias("day"))
+    return days.agg(*[F.sum(name).alias(name) for name in COUNTS]).orderBy("day")

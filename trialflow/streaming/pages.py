@@ -1,28 +1,29 @@
-"""Continuous loading of page files as they land, with exactly-once batches.
-
-The stream is a file source over a landing folder of page rows (``page_file``,
-``saved_at``, ``body``).  Each micro-batch is merged into the stored tables as
-one committed batch of the batch log, keyed by Spark's batch id: Spark's own
-checkpoint replays an unfinished batch with the same id and the same files, and
-the batch log skips or overwrites that id, so no page is applied twice or lost.
-Within a batch, pages are merged in arrival order: ``saved_at``, then name.
+"""Continuous loading of page files as they land.
+
+The stream reads a landing folder of page rows (``page_file``, ``saved_at``, ``body``).  Spark's
+checkpoint replays an unfinished batch with the same number and the same files, and a batch
+that is stored again replaces itself, so no page is lost or applied twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trialflow.functions.scalars import rounded_ratio
-from trialflow.plans import incremental as inc
-from trialflow.plans.reports import ACTIVE_STATUSES, SINCE, window_trials
+from trialflow.operators.extract import flatten_trials
+from trialflow.operators.validate import valid_studies, validate_studies
+from trialflow.plans.incremental import add_pages
+from trialflow.plans.reports import ACTIVE_STATUSES, SINCE
+from trialflow.sources.pages import parse_pages
 
 PAGE_SCHEMA = "page_file string, saved_at timestamp_ntz, body string"
-KPI_PARTS_DDL = (
-    "total_trials bigint, completed_trials bigint, active_trials bigint, terminated_trials bigint, "
-    "enrollment_sum bigint, enrollment_n bigint"
-)
-STREAM_DDL = {**inc.ALL_DDL, "kpi_parts": KPI_PARTS_DDL}
+KPI_SUMS = ["total_trials", "completed_trials", "active_trials", "terminated_trials", "enrollment_sum", "enrollment_n"]
 
 
 def arrival_key() -> F.Column:
@@ -35,51 +36,52 @@ def page_stream(spark: SparkSession, folder: str, pages_per_batch: int = 1) -> D
     return spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", pages_per_batch).parquet(folder)
 
 
-def kpi_parts(previous: inc.LoadState, added: inc.LoadState, since: str = SINCE) -> dict:
-    """The headline-count contribution of the trials a batch adds.
+def stream_load_pages(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Start storing the studies of arriving pages under ``root``.
+
+    ``trialflow.plans.incremental.publish`` turns what is there into the registry tables.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, number: add_pages(batch, root, number, arrival_key()))
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _first_study(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first study of a trial that no earlier batch had."""
+    studies = pd.concat(frames)
+    if not state.exists:
+        state.update((True,))
+        yield studies.sort_values(["page_file", "study_pos"]).head(1)[KPI_SUMS]
+
+
+def stream_kpis(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, since: str = SINCE) -> StreamingQuery:
+    """Start keeping headline counts of the trials in arriving pages.
 
-    Trials are only ever appended (first version wins), so the headline row over
-    all trials is the sum of these parts, and each batch costs only its own rows.
+    Spark's streaming state remembers which trials were counted, so a batch costs its own studies.
+    Each batch writes a row with the sums so far, from which ``latest_kpis`` gives the counts.
     """
-    status = F.col("overall_status")
-    enrolled = F.when(F.col("enrollment_count").between(1, 10000), F.col("enrollment_count"))
-    part = window_trials(added.tables.trials, since).agg(
-        F.count(F.lit(1)).alias("total_trials"),
-        F.count_if(status == "COMPLETED").alias("completed_trials"),
-        F.count_if(status.isin(*ACTIVE_STATUSES)).alias("active_trials"),
-        F.count_if(status == "TERMINATED").alias("terminated_trials"),
-        F.coalesce(F.sum(enrolled), F.lit(0)).cast("bigint").alias("enrollment_sum"),
-        F.count(enrolled).alias("enrollment_n"),
-    )
-    return {"kpi_parts": part}
-
-
-def kpis_so_far(log: inc.BatchLog) -> DataFrame:
-    """The headline row over every committed batch."""
-    parts = log.read("kpi_parts")
-    summed = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in parts.columns])
-    return summed.select(
-        "total_trials",
-        "completed_trials",
-        "active_trials",
-        "terminated_trials",
-        rounded_ratio(F.col("enrollment_sum"), F.col("enrollment_n"), 0, 5).alias("avg_enrollment"),
-    )
-
-
-def stream_load_pages(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    """Start merging the page stream into the tables under ``root``; returns the query."""
-    log = inc.BatchLog(spark, root, STREAM_DDL)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in log.committed():
-            return
-        batch = batch.persist()
-        try:
-            inc.apply_batch(log, batch_id, batch, order_key=arrival_key(), extras=kpi_parts)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    pages = stream.select(arrival_key().alias("page_file"), "body")
+    trials = flatten_trials(valid_studies(validate_studies(parse_pages(pages))))
+    status, enrolled = F.col("overall_status"), F.coalesce(F.col("enrollment_count").between(1, 10000), F.lit(False))
+    counted = {
+        "total_trials": F.lit(True), "completed_trials": status == "COMPLETED", "active_trials": status.isin(*ACTIVE_STATUSES),
+        "terminated_trials": status == "TERMINATED", "enrollment_n": enrolled,
+    }
+    ones = {name: F.when((F.col("start_date") >= since) & test, 1).otherwise(0) for name, test in counted.items()}
+    ones["enrollment_sum"] = F.when(ones["enrollment_n"] == 1, F.col("enrollment_count")).otherwise(0)
+    parts = trials.select("nct_id", "page_file", "study_pos", *[ones[name].cast("bigint").alias(name) for name in KPI_SUMS])
+    schema = ", ".join(f"{name} bigint" for name in KPI_SUMS)
+    new = parts.groupBy("nct_id").applyInPandasWithState(_first_study, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+
+    def add(batch: DataFrame, number: int) -> None:
+        if number:
+            batch = batch.unionByName(spark.read.schema(schema).parquet(f"{root}/kpis/batch={number - 1}"))
+        sums = batch.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in KPI_SUMS])
+        sums.write.mode("overwrite").parquet(f"{root}/kpis/batch={number}")
+
+    return new.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def latest_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The headline row after the last batch that ``stream_kpis`` has written under ``root``."""
+    last = spark.read.parquet(f"{root}/kpis").orderBy(F.desc("batch")).limit(1)
+    return last.select(*KPI_SUMS[:4], rounded_ratio(F.col("enrollment_sum"), F.col("enrollment_n"), 0, 5).alias("avg_enrollment"))
