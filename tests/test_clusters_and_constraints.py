@@ -1,6 +1,6 @@
 import pytest
 
-from trialflow.operators.clusters import condition_name_clusters
+from trialflow.operators.clusters import condition_cluster_report, condition_name_clusters
 from trialflow.operators.normalize import RegistryTables
 from trialflow.operators.quality import cascade_delete, check_constraints, withdrawn_trials
 
@@ -11,7 +11,10 @@ def test_names_of_one_disease_cluster_and_others_do_not(spark):
         ["Breast Cancer Stage II", "Breast Neoplasms"],
         ["Non-Small Cell Lung Cancer", "NSCLC", "Non Small Cell Lung Carcinoma (NSCLC)"],
         ["Small Cell Lung Cancer"], ["Squamous Cell Lung Cancer"], ["SCLC"],
-        ["Acute Myeloid Leukemia"], ["Acute Monocytic Leukemia"], ["AML"], ["..."], [""],
+        ["Acute Myeloid Leukemia", "acute myeloid leukaemia "], ["Acute Monocytic Leukemia"], ["AML"], ["..."], ["", "  "],
+        ["Type I Diabetes"], ["Type II Diabetes"], ["Metastatic", "metastatic "], ["(ABC)", "(abc)"],
+        ["Hypothyroidism"], ["Hyperthyroidism", "Hyperthyrodism", "Stage 2 hyperthyroidsm"], ["Hepatitis A"], ["Hepatitis B"],
+        ["Glioblastoma", "Gliobalstoma"], ["Myeloma"], ["Melanoma"],
     ]
     rows = [(i, name, g) for i, (g, name) in enumerate((g, n) for g, names in enumerate(groups) for n in names)]
     got = condition_name_clusters(
@@ -21,6 +24,24 @@ def test_names_of_one_disease_cluster_and_others_do_not(spark):
     assert {r.condition_id: r.cluster_id for r in got} == {i: first[g] for i, _, g in rows}
 
 
+def test_report_counts_names_of_one_disease_together(spark):
+    names = ["NSCLC", "Non-small Cell Lung Cancer", "nsclc ", "Small Cell Lung Cancer", "Melanoma"]
+    links = [("A", 1), ("A", 2), ("B", 2), ("C", 3), ("C", 1), ("D", 4), ("E", 5), ("F", 5), ("G", 9)]
+    trials = [("A", "PHASE3", "COMPLETED"), ("B", "PHASE2", "COMPLETED"), ("C", None, None), ("D", "PHASE3", "UNKNOWN"), ("E", "PHASE3", None)]
+    tables = RegistryTables(
+        trials=spark.createDataFrame([(*t, 2015) for t in trials] + [("F", "PHASE3", "COMPLETED", 2009)],
+                                     "nct_id string, phase string, overall_status string, year int")
+        .selectExpr("nct_id", "phase", "overall_status", "make_date(year, 1, 1) AS start_date"),
+        conditions=spark.createDataFrame(list(enumerate(names, 1)), "condition_id bigint, condition_name string"),
+        trial_conditions=spark.createDataFrame(links, "nct_id string, condition_id bigint"),
+        sponsors=None, locations=None, trial_sponsors=None,
+    )
+    assert list(map(tuple, condition_cluster_report(tables).collect())) == [
+        ("NSCLC", ["NSCLC", "Non-small Cell Lung Cancer", "nsclc "], 3, 1, 2), ("Melanoma", ["Melanoma"], 1, 1, 0),
+        ("Small Cell Lung Cancer", ["Small Cell Lung Cancer"], 1, 1, 0),
+    ]
+
+
 def registry_tables(spark, **changed):
     """Two trials with a sponsor, a condition and a site; ``changed`` replaces the rows of a table."""
     rows = {

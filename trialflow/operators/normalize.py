@@ -28,6 +28,7 @@ from trialflow.operators.extract import (
     flatten_trials,
 )
 from trialflow.operators.ids import assign_ids
+from trialflow.operators.lookup import join_dimension
 from trialflow.schemas import TRIAL_COLUMNS
 
 
@@ -101,7 +102,7 @@ def build_conditions(conditions: DataFrame) -> DataFrame:
 def link_sponsors(mentions: DataFrame, sponsors: DataFrame) -> DataFrame:
     """Distinct ``(nct_id, sponsor_id, lead_or_collaborator)`` over every valid study."""
     keyed = named_sponsor_mentions(mentions).select("nct_id", "sponsor_name", "lead_or_collaborator").distinct()
-    return keyed.join(sponsors.select("sponsor_id", "sponsor_name"), "sponsor_name").select(
+    return join_dimension(keyed, sponsors.select("sponsor_id", "sponsor_name"), "sponsor_name").select(
         "nct_id", "sponsor_id", "lead_or_collaborator"
     )
 
@@ -109,7 +110,7 @@ def link_sponsors(mentions: DataFrame, sponsors: DataFrame) -> DataFrame:
 def link_conditions(conditions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Distinct ``(nct_id, condition_id)``; a condition listed twice gives one row."""
     keyed = named_conditions(conditions).select("nct_id", "condition_name").distinct()
-    return keyed.join(dimension.select("condition_id", "condition_name"), "condition_name").select(
+    return join_dimension(keyed, dimension.select("condition_id", "condition_name"), "condition_name").select(
         "nct_id", "condition_id"
     )
 

@@ -463,6 +463,25 @@ def condition_name_clusters(spark, source_dir):
     return clusters(_tables(spark, source_dir).conditions)
 
 
+def condition_cluster_report(spark, source_dir):
+    from trialflow.operators.clusters import condition_cluster_report as report
+
+    return report(_tables(spark, source_dir))
+
+
+def stop_reason_categories(spark, source_dir):
+    from trialflow.operators.stop_reasons import stop_reason_categories as categories
+
+    return categories(_tables(spark, source_dir).trials)
+
+
+def stale_page_files(spark, source_dir):
+    from trialflow.operators.review import stale_page_files as stale
+    from trialflow.sources.pages import parse_pages
+
+    return stale(source(spark, source_dir, "registry_pages"), parse_pages(pages(spark, source_dir)))
+
+
 # ------------------------------------------------------- incremental loads
 def merge_new_pages(spark, source_dir, cut=None):
     """Load the pages saved before ``cut`` (default: the median save time), then

@@ -8,7 +8,7 @@ deterministic.
 
 Plan notes: filters on ``trials`` run before any join, so they reach the Parquet
 scan; sponsor-level counts are aggregated per ``sponsor_id`` before the join to
-``sponsors``, so a dominant sponsor never meets the join as one hot key.
+``sponsors``, and where links themselves are joined, dominant sponsors are joined apart.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialflow.functions.scalars import rounded_ratio
+from trialflow.operators.lookup import join_dimension
 from trialflow.operators.normalize import RegistryTables
 
 SINCE = "2010-01-01"
@@ -90,9 +91,7 @@ def q2_1_class_completion_rates(t: RegistryTables, since: str = SINCE) -> DataFr
     trials = window_trials(t.trials, since).select("nct_id", "overall_status")
     classed = t.sponsors.filter(F.col("sponsor_class").isNotNull()).select("sponsor_id", "sponsor_class")
     per_class = (
-        _lead_links(t)
-        .join(trials, "nct_id")
-        .join(classed, "sponsor_id")
+        join_dimension(_lead_links(t).join(trials, "nct_id"), classed, "sponsor_id")
         .select("sponsor_class", "nct_id", "overall_status")
         .distinct()
         .groupBy("sponsor_class")
@@ -271,8 +270,7 @@ def q4_3_geographic_reach_by_class(t: RegistryTables, since: str = SINCE) -> Dat
     """
     pairs = _window_sites(t, since).select("nct_id", "country").distinct()
     classes = (
-        _lead_links(t)
-        .join(t.sponsors.filter(F.col("sponsor_class").isNotNull()), "sponsor_id")
+        join_dimension(_lead_links(t), t.sponsors.filter(F.col("sponsor_class").isNotNull()), "sponsor_id")
         .select("nct_id", "sponsor_class")
         .distinct()
     )
