@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 STOPPED_STATUSES = ["TERMINATED", "WITHDRAWN", "SUSPENDED"]
 UNCLEAR, NOT_STATED = "unclear", "not stated"
 #: A statement whose best cause is less likely than this is unclear.
-LEAST_PROBABILITY = 0.3
+LEAST_PROBABILITY = 0.2
 FEATURES = 1 << 14
 
 #: Example statements of each cause.
@@ -74,7 +74,7 @@ def fit_causes(spark: SparkSession, examples: dict[str, str] | None = None) -> P
     steps = [
         StringIndexer(inputCol="cause", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="groups", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(family="multinomial", regParam=0.02, maxIter=60),
+        LogisticRegression(family="multinomial", regParam=0.0005, maxIter=60),
     ]
     return Pipeline(stages=steps).fit(data.withColumn("groups", _letter_groups(F.col("statement"))))
 
