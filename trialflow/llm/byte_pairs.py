@@ -4,8 +4,8 @@ Encoding looks a piece of text up in two tiers.  A minimal perfect hash over the
 vocabulary resolves pieces that are tokens as a whole; it keeps no keys besides the
 vocabulary itself, and a candidate is accepted only if its bytes are equal.  Any other
 piece is merged pair by pair: its bytes form a linked list, a heap yields the pair of
-lowest rank, and each merge touches only its neighbours.  Pieces recur, so a task keeps
-the ids of recent ones.
+lowest rank, and each merge touches only its neighbours.  Pieces recur, so a worker process
+keeps the packed ids of recent ones, a bounded number.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,14 @@ from trialflow.llm.tables import in_batches
 from trialflow.llm.texts import mix, slices, span_hashes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 50_000
+KEPT_PIECES = 200_000
 _SLICE_BYTES = 1 << 19
 
+_ID_BITS = 24
 _DIRECT = np.uint64(1 << 62)
 _SPLIT = regex.compile(SPLIT_PATTERN)
+#: The commonest stretches, which are one piece.
+_WORD = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02AF]+")
 _UNEVEN = re.compile(r" \s|[^\S ] ")
 
 
@@ -101,46 +105,55 @@ class BytePairs:
     def __init__(self, rank_file: bytes):
         lines = [line.split() for line in rank_file.splitlines() if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.vocabulary = list(self.ranks)
+        self.tokens = pa.array(self.vocabulary, pa.large_binary())
+        self.position = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        self.position[list(self.ranks.values())] = np.arange(len(self.ranks))
         self.table = PerfectHash(self.vocabulary)
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.bytes = [self.ranks[bytes([byte])] for byte in range(256)]
+        self.merges = {
+            self.ranks[token[:cut]] << _ID_BITS | self.ranks[token[cut:]]: rank
+            for token, rank in self.ranks.items() for cut in range(1, len(token))
+            if token[:cut] in self.ranks and token[cut:] in self.ranks
+        }
+        self.byte_merges = [self.ranks.get(pair.to_bytes(2), -1) for pair in range(1 << 16)]
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece that is no token itself: merges in order of rank, leftmost first.
 
-        ``ends[i]`` is where the part that starts at byte ``i`` ends, 0 once it is merged away,
-        and ``before[i]`` is where the part before it starts.  A heap entry holds a rank and the
-        start and end of the merged part in one integer; it is stale unless both parts still meet
-        there.
+        Each byte starts as a part of its own.  ``parts[i]`` is the id of the part that starts at
+        byte ``i``, or -1 once it is merged away; ``after`` and ``before`` link the starts.  A heap
+        entry holds the rank of a merge and where it starts; it is stale unless the two parts that
+        meet there still have that rank.
         """
-        rank_of, n = self.ranks.get, len(piece)
+        rank_of, n = self.merges.get, len(piece)
         bits = n.bit_length()
-        mask, high = (1 << bits) - 1, 2 * bits
-        ends, before = list(range(1, n + 1)), list(range(-1, n))
-        heap = [
-            rank << high | i << bits | i + 2
-            for i in range(n - 1) if (rank := rank_of(piece[i : i + 2])) is not None
-        ]
+        mask = (1 << bits) - 1
+        parts = list(map(self.bytes.__getitem__, piece))
+        after, before = list(range(1, n + 1)), list(range(-1, n))
+        first = self.byte_merges
+        heap = [rank << bits | i for i, (a, b) in enumerate(pairwise(piece)) if (rank := first[a << 8 | b]) >= 0]
         heapq.heapify(heap)
         pop, push = heapq.heappop, heapq.heappush
         while heap:
             entry = pop(heap)
-            left, end = entry >> bits & mask, entry & mask
-            right = ends[left]
-            if not right or right >= end or ends[right] != end:
+            left, merged = entry & mask, entry >> bits
+            right = after[left]
+            if right == n or rank_of(parts[left] << _ID_BITS | parts[right]) != merged:
                 continue
-            ends[left], ends[right] = end, 0
+            parts[left], parts[right] = merged, -1
+            after[left] = end = after[right]
             before[end] = left
-            if end < n and (rank := rank_of(piece[left : ends[end]])) is not None:
-                push(heap, rank << high | left << bits | ends[end])
-            if (start := before[left]) >= 0 and (rank := rank_of(piece[start:end])) is not None:
-                push(heap, rank << high | start << bits | end)
-        return tuple([rank_of(piece[i:end]) for i, end in enumerate(ends) if end])
+            if end < n and (rank := rank_of(merged << _ID_BITS | parts[end])) is not None:
+                push(heap, rank << bits | left)
+            if (start := before[left]) >= 0 and (rank := rank_of(parts[start] << _ID_BITS | merged)) is not None:
+                push(heap, rank << bits | start)
+        return [part for part in parts if part >= 0]
 
     def learn(self, stretches: set[str]) -> None:
-        """Adds the ids of stretches of text, each split by the pattern on its own.
+        """Adds the ids of stretches of text, each split by the pattern on its own, as packed 32-bit integers.
 
         Beyond ``KEPT_PIECES`` stretches a new table begins; what recurs moves into it from the
         last one, so frequent stretches stay and rare ones go.
@@ -155,30 +168,30 @@ class BytePairs:
                 self.known[stretch] = ids
         if not new:
             return
-        split = [[p.encode() for p in _SPLIT.findall(s)] for s in new]
+        split = [[s.encode()] if _WORD.fullmatch(s) else [p.encode() for p in _SPLIT.findall(s)] for s in new]
         distinct = list({p for pieces in split for p in pieces})
         at = self.table.positions(distinct)
         ids = {
-            p: (self.ranks[p],) if self.vocabulary[i] == p else self.merge(p)
+            p: array("i", [self.ranks[p]] if self.vocabulary[i] == p else self.merge(p)).tobytes()
             for p, i in zip(distinct, at.tolist(), strict=True)
         }
         for stretch, pieces in zip(new, split, strict=True):
-            self.known[stretch] = tuple(i for p in pieces for i in ids[p])
-
-    def forget(self) -> None:
-        """Drops the ids of recent stretches; a worker process outlives its task."""
-        self.known, self.older = {}, {}
+            self.known[stretch] = ids[pieces[0]] if len(pieces) == 1 else b"".join([ids[p] for p in pieces])
 
-    def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode_all(self, texts: list[str]) -> pa.ListArray:
         """Token ids of each text."""
         cut = [_stretches(text) for text in texts]
         self.learn(set(chain.from_iterable(cut)))
-        for stretches in cut:
-            yield list(chain.from_iterable(map(self.known.__getitem__, stretches)))
+        packed = [b"".join(map(self.known.__getitem__, stretches)) for stretches in cut]
+        bounds = np.cumsum([0, *map(len, packed)]) // 4
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode_all(self, ids: pa.ListArray) -> pa.LargeBinaryArray:
+        """The bytes that the ids of each text stand for."""
+        tokens = self.tokens.take(pa.array(self.position[ids.values.to_numpy()]))
+        _, ends, data = tokens.buffers()
+        bounds = np.frombuffer(ends, np.int64)[ids.offsets.to_numpy()]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), data])
 
 
 def _stretches(text: str) -> list[str]:
@@ -193,13 +206,10 @@ def _encoded(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = shared.value
         for batch in slices(batches, most=_SLICE_BYTES):
-            ids = list(pairs.encode_all([text or "" for text in batch.column("text").to_pylist()]))
+            ids = pairs.encode_all([text or "" for text in batch.column("text").to_pylist()])
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"),
-                "ids": pa.array(ids, pa.list_(pa.int32())),
-                "decoded": pa.array([pairs.decode(row) for row in ids], pa.binary()),
+                "doc_id": batch.column("doc_id"), "ids": ids, "decoded": pairs.decode_all(ids).cast(pa.binary()),
             })
-        pairs.forget()
 
     return run
 

@@ -10,9 +10,8 @@ confirmed on the full shingle sets.
 Large groups never expand into all their pairs.  Documents with equal sets share one
 node.  Each node is first compared with a single pivot, which joins most of a group into
 one component; after that only nodes still outside the largest component of a bucket are
-compared with the bucket's other members, block against block, and a block reports one
-link per node and component.  Links inside a component cannot change the result; links
-between components are all examined.
+compared with the bucket's other members, block against block.  All pairs are examined, but
+two blocks report only as many links as it takes to join their components.
 """
 
 from __future__ import annotations
@@ -128,19 +127,31 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of a left block, one similar node of each other component in the right block."""
+    """Links that join the components with similar nodes in a left and a right block, none of them twice."""
     for batch in batches:
-        first: dict[tuple[int, int], int] = {}
+        links = set()
         for at in range(batch.num_rows):
             row = batch.slice(at, 1).to_pylist()[0]
             left, right = ([np.frombuffer(m["shingles"], np.uint64) for m in row[side]] for side in ("outer", "inner"))
-            for i, j in zip(*_similar(left, right), strict=True):
-                a, b = row["outer"][i], row["inner"][j]
-                if a["component"] != b["component"]:
-                    first.setdefault((a["node"], b["component"]), b["node"])
-        yield pa.record_batch({
-            "a": pa.array([a for a, _ in first], pa.int64()), "b": pa.array(list(first.values()), pa.int64())
-        })
+            sides = [np.array([m["component"] for m in row[side]]) for side in ("outer", "inner")]
+            pairs = np.stack([side[i] for side, i in zip(sides, _similar(left, right), strict=True)], axis=1)
+            joined: dict[int, int] = {}
+            for pair in np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]]), axis=0).tolist():
+                low, high = sorted(_root(joined, component) for component in pair)
+                if low != high:
+                    joined[high] = low
+                    links.add((high, low))
+        yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _root(joined: dict[int, int], component: int) -> int:
+    """The component that ``component`` has been joined to."""
+    while component in joined:
+        above = joined[component]
+        if above in joined:
+            joined[component] = joined[above]
+        component = above
+    return component
 
 
 def _similar(left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,8 @@ BROADCAST_ROWS = 500_000
 BATCH_ROWS = 2_000
 BATCH_BYTES = 8 << 20
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def in_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType,
@@ -41,11 +43,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a table in the shared job folder and read back.
 
     Later steps start from these files, so a lost executor costs no recomputation of
-    what lies before them.
+    what lies before them, and the shuffle files of the write are removed when it ends.
     """
-    path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, job_dir(df.sparkSession, name)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def cut(df: DataFrame) -> DataFrame:
