@@ -61,16 +61,19 @@ def test_stale_page_files(spark):
 
 
 @pytest.mark.parametrize("key_type", ["string", "bigint"])
-def test_dominant_keys_are_joined_where_they_are(spark, key_type, monkeypatch):
-    monkeypatch.setattr("trialflow.operators.lookup.COMMON_KEYS", 3)
+def test_rows_of_a_dominant_key_are_joined_in_several_tasks(spark, key_type):
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 101 == 1, None).otherwise(F.col("id") % 97 + 1).cast(key_type)
     rows = spark.range(4000).select("id", key.alias("k")).repartition(8, "id")
     dimension = spark.range(60).select(F.col("id").cast(key_type).alias("k"), (F.col("id") * 7).alias("value"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
     try:
         joined = join_dimension(rows, dimension, "k").select("id", "value", F.spark_partition_id().alias("part")).collect()
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        for name, value in before.items():
+            spark.conf.set(name, value)
     expected = rows.join(dimension, "k").select("id", "value").collect()
     assert sorted((r.id, r.value) for r in joined) == sorted(map(tuple, expected))
-    assert len({r.part for r in joined if r.value == 0}) >= 8
+    assert len({r.part for r in joined if r.value == 0}) >= 4

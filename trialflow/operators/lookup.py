@@ -1,22 +1,21 @@
-"""Joining rows with a dimension when a few keys make up much of all rows."""
+"""Joining rows with a dimension when one key may hold a large share of all rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: So many of the commonest keys are joined apart; no other key has a larger share than one in this many.
-COMMON_KEYS = 100
+#: The rows of one key are dealt to so many slices.
+SLICES = 16
 
 
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Inner join of ``rows`` with ``dimension``, in which every ``key`` occurs once.
 
-    A sketch of fixed size finds the commonest keys.  Their rows stay where they are and meet a
-    broadcast of at most ``COMMON_KEYS`` dimension rows; only the others are shuffled by key.
+    Rows are shuffled by key and slice, and every dimension row is sent to all slices, so no task
+    gets all rows of a dominant key.  The slice follows from the rows' other columns.
     """
-    counted = rows.agg(F.expr(f"approx_top_k({key}, {COMMON_KEYS})").alias("common"))
-    common = counted.select(F.explode("common.item").alias(key)).where(F.col(key).isNotNull())
-    apart = dimension.join(F.broadcast(common), key, "left_semi")
-    others = rows.join(F.broadcast(common), key, "left_anti").join(dimension, key)
-    return rows.join(F.broadcast(apart), key).unionByName(others)
+    others = [name for name in rows.columns if name != key]
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*others), F.lit(SLICES)))
+    copies = dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SLICES - 1).cast("bigint"))))
+    return sliced.join(copies, [key, "_slice"]).drop("_slice")
