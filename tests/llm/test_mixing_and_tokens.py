@@ -88,3 +88,10 @@ def test_perfect_hash_is_minimal():
     keys = [f"key {i}".encode() for i in range(3000)]
     table = byte_pairs.PerfectHash(keys)
     assert table.positions(keys).tolist() == list(range(3000)) and sorted(table.slots) == list(range(3000))
+
+
+def test_mixing_keeps_columns_named_like_its_own(spark):
+    rows = [(1, "a b c", "x", 9, "p"), (2, "a b", "y", 8, "q"), (3, None, None, 7, "r")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, col int, taken string")
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) <= set(rows)

@@ -207,7 +207,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     copies = sized(cut(copies))
     taken = F.coalesce(copies["taken"], F.array(F.lit(0)))
     marked = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]), "left")
-    return marked.select(*[docs[c] for c in docs.columns], F.explode(taken)).select(*[F.col(c) for c in docs.columns])
+    place = "_".join(["place", *docs.columns])
+    return marked.select(*[docs[c] for c in docs.columns], F.explode(taken).alias(place)).drop(place)
 
 
 def words_taken(copies: DataFrame) -> DataFrame:
