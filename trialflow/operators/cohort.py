@@ -36,13 +36,16 @@ def has_status(study: Column, statuses) -> Column:
     )
 
 
-def cohort_test(study: Column, term: str = DEFAULT_TERM, phases=DEFAULT_PHASES, statuses=None) -> Column:
-    cond = mentions_term(study, term) & has_phase(study, phases)
+def cohort_test(study: Column, term: str | None = DEFAULT_TERM, phases=DEFAULT_PHASES, statuses=None) -> Column:
+    """All tests that a value is given for; without ``phases`` a study may have any phase or none."""
+    cond = F.lit(True) if term is None else mentions_term(study, term)
+    if phases:
+        cond = cond & has_phase(study, phases)
     if statuses:
         cond = cond & has_status(study, statuses)
     return cond
 
 
-def select_cohort(studies: DataFrame, term: str = DEFAULT_TERM, phases=DEFAULT_PHASES, statuses=None) -> DataFrame:
+def select_cohort(studies: DataFrame, term: str | None = DEFAULT_TERM, phases=DEFAULT_PHASES, statuses=None) -> DataFrame:
     """Studies (with a VARIANT ``study`` column) that pass the cohort test, unchanged."""
     return studies.filter(cohort_test(F.col("study"), term, phases, statuses))

@@ -225,6 +225,20 @@ def sponsor_completion_rates(spark, source_dir):
     return reports.sponsor_completion_rates(_tables(spark, source_dir), min_trials=1)
 
 
+def country_completion_rates(spark, source_dir):
+    return reports.country_completion_rates(_tables(spark, source_dir))
+
+
+def overdue_results(spark, source_dir):
+    """Overdue results as of the day on which the newest page was saved."""
+    newest = source(spark, source_dir, "registry_pages").agg(F.max("saved_at").cast("date")).first()[0]
+    return reports.overdue_results(_tables(spark, source_dir), newest)
+
+
+def competing_trials_by_site(spark, source_dir):
+    return reports.competing_trials_by_site(_tables(spark, source_dir))
+
+
 # --------------------------------------------------------------- storage, csv
 def write_tables(spark, source_dir):
     dest = job_dir(spark, "write_tables")
@@ -264,6 +278,12 @@ def sponsor_name_variants(spark, source_dir):
     return review.sponsor_name_variants(extract.sponsor_mentions(_valid(spark, source_dir)))
 
 
+def sponsor_merge_candidates(spark, source_dir):
+    from trialflow.operators import alike
+
+    return alike.sponsor_merge_candidates(_tables(spark, source_dir))
+
+
 def condition_case_variants(spark, source_dir):
     from trialflow.operators import review
 
@@ -314,6 +334,12 @@ def status_transitions(spark, source_dir):
     return feed.status_transitions(_records(spark, source_dir))
 
 
+def completion_date_slips(spark, source_dir):
+    from trialflow.operators import feed
+
+    return feed.completion_date_slips(_records(spark, source_dir))
+
+
 def _current_trials(spark, source_dir):
     from trialflow.operators import feed
 
@@ -398,14 +424,31 @@ def write_study_pages(spark, source_dir, page_size: int = 1000):
 
 def land_cohort_pages(spark, source_dir, page_size: int = 1000):
     """Follow each crawl of the search responses, keep the cohort, write page files."""
-    from trialflow.operators.cohort import select_cohort as cohort
-    from trialflow.sources.crawl import crawl_studies
-    from trialflow.sources.pages import write_study_pages as write_pages
+    from trialflow.plans import crawls
+
+    responses = source(spark, source_dir, "api_responses")
+    return crawls.land_cohort_pages(spark, responses, job_dir(spark, "cohort_pages"), page_size)
+
+
+def load_completed_studies(spark, source_dir):
+    """Load the completed cancer studies of the search responses into tables of their own."""
+    from trialflow.plans import crawls
+
+    responses = source(spark, source_dir, "api_responses")
+    return crawls.load_crawled_studies(spark, responses, job_dir(spark, "completed_studies"))
+
+
+def refresh_dashboards(spark, source_dir):
+    """Search responses to page files, registry tables and dashboard files in one run."""
+    from trialflow.plans import crawls
+
+    return crawls.refresh_dashboards(spark, source(spark, source_dir, "api_responses"), job_dir(spark, "dashboards"))
+
+
+def crawl_completeness(spark, source_dir):
+    from trialflow.sources.crawl import crawl_completeness as completeness
 
-    kept = cohort(crawl_studies(spark, source(spark, source_dir, "api_responses")))
-    written = write_pages(spark, kept, job_dir(spark, "cohort_pages"), order=["crawl_key", "study_pos"],
-                          page_size=page_size)
-    return written.select("page_file", "study_count")
+    return completeness(spark, source(spark, source_dir, "api_responses"))
 
 
 def cohort_funnel(spark, source_dir):

@@ -17,11 +17,12 @@ LOAD_QUERIES = [
     "validate_studies", "flatten_trials", "explode_sponsors", "explode_conditions", "explode_locations",
     "dedupe_trials", "build_sponsors", "build_conditions", "link_sponsors", "link_conditions", "build_locations",
     "assign_ids", "load_audit", "load_summary", "repeated_studies", "sponsor_class_conflicts",
-    "sponsor_name_variants", "sponsor_trials_by_year",
+    "sponsor_name_variants", "sponsor_trials_by_year", "country_completion_rates", "overdue_results",
+    "competing_trials_by_site", "sponsor_merge_candidates",
 ]
 # Queries answered by the feed chain over study_records.
 FEED_QUERIES = ["dedupe_study_records", "late_deliveries", "status_transitions", "trial_version_history",
-                "apply_study_updates"]
+                "apply_study_updates", "completion_date_slips"]
 
 
 def _date_sql(text: str) -> str:

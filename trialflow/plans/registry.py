@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trialflow.operators.normalize import RegistryTables, normalize_studies
 from trialflow.operators.quality import load_audit, table_counts
 from trialflow.operators.validate import quarantine, valid_studies, validate_studies
-from trialflow.session import hadoop_fs
+from trialflow.session import hadoop_fs, job_dir
 from trialflow.sources.pages import parse_pages
 from trialflow.sources.tables import read_tables, table_outputs, write_all
 
@@ -54,6 +54,11 @@ def registry_tables(pages: DataFrame) -> RegistryTables:
 STAGED_COLUMNS = ["page_file", "study_pos", "nct_id", "valid", "reason", "protocol", "has_results", "study_json"]
 
 
+def _staged(studies: DataFrame) -> DataFrame:
+    validated = validate_studies(studies)
+    return validated.select(*STAGED_COLUMNS[:-1], F.when(~F.col("valid"), F.to_json("study")).alias("study_json"))
+
+
 def stage_validated(pages: DataFrame, path: str, resume: bool = False) -> None:
     """Parse and validate ``pages`` once and store the result at ``path``.
 
@@ -66,21 +71,22 @@ def stage_validated(pages: DataFrame, path: str, resume: bool = False) -> None:
         if fs.exists(folder):
             done = pages.sparkSession.read.schema("page_file string").parquet(path).distinct()
             pages = pages.join(done, "page_file", "left_anti")
-    validated = validate_studies(parse_pages(pages))
-    staged = validated.select(*STAGED_COLUMNS[:-1], F.when(~F.col("valid"), F.to_json("study")).alias("study_json"))
-    writer = staged.write.mode("append" if resume else "overwrite")
+    writer = _staged(parse_pages(pages)).write.mode("append" if resume else "overwrite")
     writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
 
 
-def run_load(spark: SparkSession, pages: DataFrame, dest: str, resume: bool = False) -> DataFrame:
+def run_load(
+    spark: SparkSession, pages: DataFrame, dest: str, resume: bool = False, staging: str | None = None
+) -> DataFrame:
     """Load ``pages`` into ``dest``: six tables, ``quarantine`` and ``load_audit``.
 
     Returns one row per written table with its row count as read back.  Ids
     restart at 1 on every run and each table replaces its earlier contents.
     With ``resume`` the run goes on from the pages that a stopped run at ``dest``
-    had finished; its tables equal those of an uninterrupted one.
+    had finished; its tables equal those of an uninterrupted one.  Finished pages are
+    kept in ``staging``, by default a folder at ``dest``.
     """
-    staged_path = f"{dest}/_staging/validated"
+    staged_path = staging or f"{dest}/_staging/validated"
     stage_validated(pages, staged_path, resume)
     staged = spark.read.parquet(staged_path)
     plan = plan_from_validated(pages.select("page_file"), staged)
@@ -92,8 +98,24 @@ def run_load(spark: SparkSession, pages: DataFrame, dest: str, resume: bool = Fa
     return written_counts(spark, dest)
 
 
-def written_counts(spark: SparkSession, dest: str) -> DataFrame:
-    """Row counts of the six tables, the quarantine and the audit stored at ``dest``."""
+def load_studies(spark: SparkSession, studies: DataFrame, dest: str) -> DataFrame:
+    """Load parsed studies (``parse_pages`` columns) into the six tables and a ``quarantine`` at ``dest``.
+
+    Returns one row per written table with its row count.  The staging table lies in the shared
+    job folder and goes when the tables are written.
+    """
+    staged_path = job_dir(spark, "staged_studies")
+    _staged(studies).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    tables = normalize_studies(valid_studies(staged))
+    write_all(table_outputs(tables, dest) + [("quarantine", quarantine(staged), f"{dest}/quarantine")])
+    fs, folder = hadoop_fs(spark, staged_path)
+    fs.delete(folder, True)
+    return written_counts(spark, dest, ("quarantine",))
+
+
+def written_counts(spark: SparkSession, dest: str, others=("quarantine", "load_audit")) -> DataFrame:
+    """Row counts of the six tables and of ``others`` stored at ``dest``."""
     stored = read_tables(spark, dest)
-    extra = [(n, spark.read.parquet(f"{dest}/{n}")) for n in ("quarantine", "load_audit")]
+    extra = [(n, spark.read.parquet(f"{dest}/{n}")) for n in others]
     return table_counts(stored.items() + extra)

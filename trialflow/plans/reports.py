@@ -1,4 +1,4 @@
-"""The twelve dashboard reports, plus the sponsor completion-rate listing.
+"""The twelve dashboard reports, and further listings over the same tables.
 
 Every report reads the registry tables, applies the start-date window and returns a
 sorted DataFrame whose column names and types are the CSV layout.  Ratios are
@@ -298,6 +298,65 @@ def q4_3_geographic_reach_by_class(t: RegistryTables, since: str = SINCE) -> Dat
     )
 
 
+def country_completion_rates(t: RegistryTables, since: str = SINCE) -> DataFrame:
+    """Distinct window trials per site country, with completed, terminated and the rate.
+
+    Several sites in one country count their trial once.  An empty country is a group of its own.
+    """
+    trials = window_trials(t.trials, since).select("nct_id", "overall_status")
+    per_country = (
+        t.locations.where("country is not null").select("nct_id", "country").distinct().join(trials, "nct_id")
+        .groupBy("country").agg(
+            F.count(F.lit(1)).alias("total_trials"),
+            F.count_if(F.col("overall_status") == "COMPLETED").alias("completed_trials"),
+            F.count_if(F.col("overall_status") == "TERMINATED").alias("terminated_trials"),
+        )
+    )
+    return per_country.select("*", _completion("total_trials", "completed_trials", "terminated_trials")).orderBy(
+        F.desc("total_trials"), "country"
+    )
+
+
+def overdue_results(t: RegistryTables, as_of: date | None, grace_days: int = 365, since: str = SINCE) -> DataFrame:
+    """Finished window trials without posted results more than ``grace_days`` after primary completion.
+
+    ``lead_sponsors`` are the sponsors to ask, in byte order; the array is empty when a trial has
+    none.  Trials without a primary completion date are never overdue; without ``as_of`` none is.
+    """
+    late = F.datediff(F.lit(as_of).cast("date"), "primary_completion_date") - grace_days
+    overdue = window_trials(t.trials, since).where(
+        F.col("overall_status").isin("COMPLETED", "TERMINATED") & ~F.coalesce("has_results", F.lit(False)) & (late > 0)
+    ).select("nct_id", "primary_completion_date", late.alias("days_overdue"))
+    links = _lead_links(t).join(overdue.select("nct_id"), "nct_id", "left_semi")
+    leads = join_dimension(links, t.sponsors.select("sponsor_id", "sponsor_name"), "sponsor_id").groupBy("nct_id").agg(
+        F.array_sort(F.collect_set("sponsor_name")).alias("lead_sponsors")
+    )
+    return overdue.join(leads, "nct_id", "left").withColumn(
+        "lead_sponsors", F.coalesce("lead_sponsors", F.array().cast("array<string>"))
+    ).orderBy(F.desc("days_overdue"), "nct_id")
+
+
+SITE_COLUMNS = ["facility_name", "city", "state", "country"]
+
+
+def competing_trials_by_site(t: RegistryTables) -> DataFrame:
+    """Sites at which two or more trials recruit patients with the same condition, and those trials.
+
+    A trial recruits at a site when both its own status and that of the site say so.  Sites are
+    compared by all four columns, nulls being equal; those without a facility name are left out.
+    """
+    recruiting = t.trials.where(F.col("overall_status") == "RECRUITING").select("nct_id")
+    sites = t.locations.where((F.col("status") == "RECRUITING") & F.col("facility_name").isNotNull())
+    open_sites = sites.select("nct_id", *SITE_COLUMNS).distinct().join(recruiting, "nct_id", "left_semi")
+    competing = (
+        open_sites.join(t.trial_conditions, "nct_id").groupBy(*SITE_COLUMNS, "condition_id")
+        .agg(F.array_sort(F.collect_list("nct_id")).alias("nct_ids")).where(F.size("nct_ids") >= 2)
+    )
+    return join_dimension(competing, t.conditions, "condition_id").select(
+        *SITE_COLUMNS, "condition_name", F.size("nct_ids").cast("bigint").alias("trial_count"), "nct_ids"
+    )
+
+
 def sponsor_trials_by_year(t: RegistryTables, since: str = SINCE, until: str = UNTIL) -> DataFrame:
     """Lead-sponsor trial starts per year, for sponsor trend lines.
 

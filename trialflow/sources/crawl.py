@@ -21,7 +21,7 @@ from trialflow.sources.pages import unwrap_responses
 
 
 def call_metadata(responses: DataFrame) -> DataFrame:
-    """Per successful call: id, time, token sent, number of studies and next token."""
+    """Per successful call: id, time, token sent, total announced, number of studies and next token."""
     accept_repeated_keys(responses.sparkSession)
     body = F.try_parse_json(F.col("body"))
     studies = F.try_variant_get(body, "$.studies", "array<variant>")
@@ -29,6 +29,7 @@ def call_metadata(responses: DataFrame) -> DataFrame:
         "response_id",
         "requested_at",
         "page_token",
+        F.coalesce(F.try_variant_get(body, "$.totalCount", "bigint"), F.lit(0).cast("bigint")).alias("announced"),
         F.size(studies).alias("n_studies"),
         F.try_variant_get(body, "$.nextPageToken", "string").alias("next_token"),
     ).filter("n_studies >= 0")
@@ -98,3 +99,31 @@ def crawl_studies(spark: SparkSession, responses: DataFrame) -> DataFrame:
         "study_json",
         "study",
     )
+
+
+def crawl_completeness(spark: SparkSession, responses: DataFrame) -> DataFrame:
+    """One row per crawl: what the search announced, what came in, and whether the crawl ran to its end.
+
+    A crawl is incomplete when its last response has studies and names a next page, which then
+    never landed.  ``studies`` counts every array element, ``distinct_ids`` the different
+    non-empty registry ids among them.
+    """
+    positions = crawl_positions(spark, responses)
+    calls = positions.join(call_metadata(responses), "response_id")
+    last = F.max_by(F.struct("n_studies", "next_token"), "crawl_pos")
+    crawls = calls.groupBy("crawl_no").agg(
+        F.min_by(F.struct("response_id", "requested_at", "announced"), "crawl_pos").alias("first"),
+        F.count(F.lit(1)).alias("responses"),
+        F.sum("n_studies").alias("studies"),
+        ((last["n_studies"] == 0) | last["next_token"].isNull()).alias("complete"),
+    )
+    ids = (
+        unwrap_responses(responses).where(F.length("nct_id") > 0).select("response_id", "nct_id")
+        .join(positions, "response_id").select("crawl_no", "nct_id").distinct()
+        .groupBy("crawl_no").agg(F.count(F.lit(1)).alias("distinct_ids"))
+    )
+    return crawls.join(ids, "crawl_no", "left").select(
+        F.col("first.response_id").alias("first_response_id"), F.col("first.requested_at").alias("started_at"),
+        "responses", F.col("first.announced").alias("announced"), "studies",
+        F.coalesce("distinct_ids", F.lit(0).cast("bigint")).alias("distinct_ids"), "complete",
+    )
