@@ -4,7 +4,8 @@ Texts are reduced to lower-case words with single spaces between them.  A phrase
 ``k`` permitted edits is split into ``k + 1`` pieces: at least one of them must stand
 unchanged in any match, so plain searches for the pieces find every place worth looking
 at.  Only there does a bounded-error pattern decide, and it tells where the notice starts
-and how many edits it took.
+and how many edits it took.  A short first word must stand as it is: "emit license" and "it
+license" are no misspelt notices of the MIT license.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ PHRASES = (
     ("mit license", "mit", 1),
 )
 
+#: Words of up to so many letters are too easily another word when one letter changes.
+SHORT_WORD = 3
+
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
@@ -49,7 +53,9 @@ def _notice(phrase: str, label: str, edits: int) -> Notice:
     whole = phrase.encode()
     cuts = [len(whole) * i // (edits + 1) for i in range(edits + 2)]
     pieces = tuple((a, whole[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True))
-    pattern = regex.compile(rb"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(whole, literal_spaces=True), edits))
+    first = whole.find(b" ") + 1
+    fixed, free = (whole[:first], whole[first:]) if first <= SHORT_WORD + 1 else (b"", whole)
+    pattern = regex.compile(rb"(?b)(?<= )%s(?:%s){e<=%d}(?= )" % (fixed, regex.escape(free, literal_spaces=True), edits))
     return Notice(whole, label, edits, pieces, pattern)
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialflow.llm.tables import cut, in_batches, matching
@@ -166,6 +166,11 @@ def _feature_rows(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
+def drawn(key: str, share: float) -> Column:
+    """Whether a row belongs to a fixed draw of about ``share`` of all keys, however small the share."""
+    return F.pmod(F.xxhash64(key), F.lit(2**52)) < F.lit(share * 2.0**52)
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> QualityModel:
     """A model from the ``quality`` values (0 or 1) that ``labels`` gives for some ``doc_id`` of ``docs``.
 
@@ -177,7 +182,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
     vectors = learn_word_vectors(docs)
     usable = cut(labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")))
     share = min(1.0, most / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = usable.where(drawn("doc_id", share))
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
     texts = matching(docs.select("doc_id", "text"), chosen, doc_id=docs["doc_id"])
     rows = texts.transform(in_batches, _feature_rows(shared), "doc_id long, features array<float>").join(chosen, "doc_id").toPandas()

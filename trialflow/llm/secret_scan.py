@@ -100,9 +100,13 @@ def _hex_findings(batch: pa.RecordBatch) -> list[list[Finding]]:
     spans = runs(texts, _HEX_KINDS)
     long = np.flatnonzero(spans.ends - spans.starts >= MIN_HEX)
     found: list[list[Finding]] = [[] for _ in range(len(texts))]
+    last, at, start = -1, 0, 0
     for i, doc in zip(long, np.searchsorted(texts.offsets, spans.starts[long], "right") - 1, strict=True):
-        before = texts.data[texts.offsets[doc] : spans.starts[i]]
-        start = int(np.count_nonzero(before & 0xC0 != 0x80))
+        if doc != last:
+            last, at, start = doc, texts.offsets[doc], 0
+        # Code points are counted on from the run before, so a text is read once.
+        start += int(np.count_nonzero(texts.data[at : spans.starts[i]] & 0xC0 != 0x80))
+        at = spans.starts[i]
         found[doc].append((start, 2, start + int(spans.ends[i] - spans.starts[i])))
     return found
 
