@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from trialflow.llm import url_filter, vector_search
@@ -53,6 +54,44 @@ def test_search_equals_brute_force_over_several_shards(spark, monkeypatch):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_queries_skip_regions_without_better_vectors():
+    rng = np.random.default_rng(6)
+    middles = 1000.0 * np.eye(8)
+    points = middles[np.arange(800) % 8] + rng.integers(-5, 6, (800, 8))
+    centres = vector_search.region_centres(points.tolist(), 32)[8]
+    rows = pa.record_batch({
+        "width": pa.array([8] * 800, pa.int32()), "vector": pa.array(points.tolist(), pa.list_(pa.float64())),
+    })
+    dealt = next(vector_search._deal({8: centres})(iter([rows])))
+    region, distance = dealt["region"].to_numpy(), dealt["distance"].to_numpy()
+    numbers = np.unique(region)
+    radii = np.array([distance[region == n].max() for n in numbers])
+    floor = np.array([np.sort(points[i] @ points.T)[-20] for i in range(8)]).astype(np.int64)
+    block = pa.record_batch({
+        "width": pa.array([8], pa.int32()), "shard": pa.array([0]), "query_ids": [np.arange(8).tobytes()],
+        "queries": [points[:8].tobytes()], "floor": [floor.tobytes()],
+    })
+    visits = set()
+    for batch in vector_search._to_regions({8: (numbers, centres[numbers], radii)})(iter([block])):
+        for row in batch.to_pylist():
+            visits |= {(i, row["region"]) for i in np.frombuffer(row["query_ids"], np.int64).tolist()}
+    best = {(i, region[j]) for i in range(8) for j in np.flatnonzero(points[i] @ points.T >= floor[i])}
+    assert best <= visits and len(visits) <= 8 * len(numbers) / 3
+
+
+def test_search_over_lengths_that_the_sample_missed(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 10)
+    monkeypatch.setattr(vector_search, "region_centres", lambda sample, regions: {2: np.zeros((1, 2))})
+    rows = [(i, [float(i % 7), 1.0, float(i % 3)]) for i in range(60)] + [(100 + i, [float(i), 1.0]) for i in range(30)]
+    found = vector_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") % 20 == 0)
+    expected = []
+    for i, query in rows:
+        if i % 20 == 0:
+            scores = sorted((-int(np.dot(query, p)), j) for j, p in rows if j != i and len(p) == len(query))
+            expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(scores[:20], 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_search_with_few_or_no_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 2.0]), (0, [1.0, 2.0]), (3, [2.0, 0.0]), (4, [5.0])], "vec_id long, vector array<double>")
     found = vector_search.top_inner_products(vectors, F.col("vec_id") == 0)

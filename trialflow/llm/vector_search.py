@@ -1,18 +1,19 @@
 """Exact top-k search by inner product with a ball tree in every shard.
 
-Vectors are dealt into shards of bounded size, and each shard is arranged as a ball tree.  A
-node's centre and radius bound the inner product of any vector in it, so a node whose bound
-lies below a query's current k-th score is skipped with all that it holds.  Queries visit
-the leaves of a shard in order of their bounds.  They search one shard first; the k-th score
-found there goes with them to all others, which then skip most of their nodes if the vectors
-are clustered.
+Every vector goes to the region whose centre is nearest, and each region is cut into shards of
+bounded size, arranged as ball trees.  The centre and radius of a region or node bound the inner
+product of any vector in it, so one whose bound lies below a query's current k-th score is skipped
+with all that it holds.  Queries first search a shard of their own region, leaf by leaf in
+order of the bounds.  The k-th score found there goes with them to the other regions, and only to
+those that can still hold a better vector: few of them, if the vectors are clustered.
 
 Components are whole numbers, so scores are exact; ties go to the smaller id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,14 +21,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialflow.llm.tables import in_batches, stored
+from trialflow.llm.tables import in_batches, sized, stored
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 1024
 LEAF_VECTORS = 64
 TOP = 20
+#: The centres of the regions come from about so many vectors, drawn at random; every vector is then dealt to one.
+SAMPLE_VECTORS = 8192
+REGIONS = 512
 
 _NO_SCORE = -(2**62)
+_PART_BITS = 32
 
 
 @dataclass
@@ -66,13 +71,19 @@ def build_tree(points: np.ndarray, leaf: int = LEAF_VECTORS) -> BallTree:
     return BallTree(np.concatenate(groups), np.cumsum([0, *map(len, groups)]), levels)
 
 
+def _ball_bounds(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Upper bounds of each query's inner products with the vectors in each ball."""
+    # Rounding must never push a bound below a true score.
+    norms = np.sqrt((queries**2).sum(1))[:, None]
+    reach = radii * (1 + 1e-9) + 1e-9 * np.sqrt((centres**2).sum(1))
+    return queries @ centres.T + norms * reach + 1e-6
+
+
 def _leaf_bounds(tree: BallTree, queries: np.ndarray, floor: np.ndarray) -> np.ndarray:
     """Upper bounds of each query's inner products in each leaf; minus infinity below ``floor``."""
-    norms = np.sqrt((queries**2).sum(1))[:, None]
     above = np.zeros((len(queries), 1))
     for centres, radii, parents in tree.levels:
-        # Rounding must never push a bound below a true score.
-        bounds = queries @ centres.T + norms * radii * (1 + 1e-9) + 1e-6 * (1 + norms)
+        bounds = _ball_bounds(queries, centres, radii)
         above = np.where((above[:, parents] == -np.inf) | (bounds < floor[:, None]), -np.inf, bounds)
     return above
 
@@ -113,6 +124,62 @@ def search(
     return best, np.append(ids, -1)[place]
 
 
+def region_centres(sample: list[list[float]], regions: int) -> dict[int, np.ndarray]:
+    """About ``regions`` centres among the sampled vectors, in one array per vector length."""
+    by_width = defaultdict(list)
+    for vector in sample:
+        by_width[len(vector)].append(vector)
+    leaf = -(-len(sample) // regions)
+    return {width: build_tree(np.array(rows), leaf).levels[-1][0] for width, rows in by_width.items()}
+
+
+def _deal(centres: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the number of the nearest centre and the distance to it; -1 for lengths without centres."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths = batch.column("width").to_numpy()
+            starts = np.cumsum(widths) - widths
+            components = batch.column("vector").flatten().to_numpy(zero_copy_only=False)
+            region, distance = np.full(len(widths), -1, np.int64), np.zeros(len(widths))
+            for width in np.intersect1d(widths, list(centres)).tolist():
+                at, middle = np.flatnonzero(widths == width), centres[width]
+                points = components[starts[at][:, None] + np.arange(width)]
+                region[at] = ((middle**2).sum(1) - 2 * points @ middle.T).argmin(1)
+                distance[at] = np.sqrt(((points - middle[region[at]]) ** 2).sum(1))
+            columns = [*batch.columns, pa.array(region), pa.array(distance)]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "region", "distance"])
+
+    return run
+
+
+def _to_regions(
+    balls: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sends the queries of each block to the regions that can hold a score above their floors.
+
+    ``balls`` has the numbers, centres and radii of the regions for each vector length.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                width = row["width"]
+                queries = np.frombuffer(row["queries"], np.float64).reshape(-1, width)
+                own, floor = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["floor"], np.int64)
+                regions, needed = [-1], np.ones((len(own), 1), bool)
+                if width in balls:
+                    regions, centres, radii = balls[width]
+                    needed = _ball_bounds(queries, centres, radii) >= floor[:, None]
+                for i in np.flatnonzero(needed.any(0)):
+                    some = needed[:, i]
+                    yield pa.record_batch({
+                        "width": pa.array([width], pa.int32()), "region": pa.array([regions[i]], pa.int64()),
+                        "home": pa.array([row["shard"]], pa.int64()), "query_ids": [own[some].tobytes()],
+                        "queries": [queries[some].tobytes()], "floor": [floor[some].tobytes()],
+                    })
+
+    return run
+
+
 def _visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Searches each row's shard for its block of queries."""
     for batch in batches:
@@ -168,37 +235,75 @@ def top_inner_products(vectors: DataFrame, is_query: Column) -> DataFrame:
     - Scores are exact up to 2**53.
     """
     sound = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = stored(
-        vectors.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & sound).select(
-            "vec_id", "vector", F.size("vector").alias("width"), is_query.alias("asks")
+    rows = vectors.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & sound).select(
+        F.col("vec_id").cast("long"), "vector", F.size("vector").alias("width"), is_query.alias("asks")
+    )
+    count = rows.count()
+    sample = rows.select("vector").sample(min(1.0, SAMPLE_VECTORS / max(1, count)), seed=1).collect()
+    centres = region_centres([row.vector for row in sample], min(REGIONS, -(-count // SHARD_VECTORS)) or 1)
+    dealt = stored(
+        rows.transform(
+            in_batches, _deal(centres),
+            "vec_id long, vector array<double>, width int, asks boolean, region long, distance double",
         ),
         "search-vectors",
     )
-    counts = rows.agg(F.count("*"), F.count_if("asks")).first()
-    n_shards, n_blocks = (max(1, -(-n // size)) for n, size in zip(counts, (SHARD_VECTORS, BLOCK_QUERIES), strict=True))
-    spread = F.xxhash64("vec_id", "vector")
-    unknown = F.lit(_NO_SCORE).alias("floor")
-    shards = stored(
-        _packed(rows.select("*", F.pmod(spread, F.lit(n_shards)).alias("shard"), unknown), "shard", ("ids", "vectors")),
-        "search-shards",
+    regions = stored(
+        dealt.groupBy("width", "region").agg(
+            F.max("distance").alias("radius"), F.ceil(F.count("*") / SHARD_VECTORS).alias("parts"),
+            F.ceil(F.count_if("asks") / BLOCK_QUERIES).alias("blocks"),
+        ),
+        "search-regions",
     )
-    queries = rows.where("asks").dropDuplicates(["vec_id", "width"]).withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
+    placed = dealt.join(sized(regions), ["width", "region"])
+    unknown = F.lit(_NO_SCORE).alias("floor")
+    shard = _numbered(F.pmod(F.xxhash64("vec_id", "vector"), "parts"))
+    shards = stored(_packed(placed.select("*", shard.alias("shard"), unknown), "shard", ("ids", "vectors")), "search-shards")
+    queries = placed.where("asks").dropDuplicates(["vec_id", "width"]).withColumn(
+        "block", _numbered(F.pmod(F.xxhash64("vec_id"), "blocks"))
     )
-    home = F.pmod("block", F.lit(n_shards))
+
+    def at_home(blocks: DataFrame) -> DataFrame:
+        region = F.shiftright("block", _PART_BITS).alias("region")
+        return blocks.select("*", region).join(sized(regions.select("width", "region", "parts")), ["width", "region"]).withColumn(
+            "shard", _numbered(F.pmod("block", "parts"))
+        )
 
     names = ("query_ids", "queries")
-    blocks = _packed(queries.select("*", unknown), "block", names).withColumn("shard", home)
-    first = stored(_searched(blocks, shards), "search-first")
+    first = stored(_searched(at_home(_packed(queries.select("*", unknown), "block", names)), shards), "search-first")
     floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(
         F.when(F.count("*") >= TOP, F.min("score")).otherwise(_NO_SCORE).alias("known")
     )
     informed = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("known", unknown))
-    others = _packed(informed, "block", names).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)).cast("array<long>"))
-    ).where(F.col("shard") != home)
+    others = (
+        at_home(_packed(informed, "block", names)).select("width", "shard", "query_ids", "queries", "floor")
+        .transform(
+            in_batches, _to_regions(_balls(regions, centres)),
+            "width int, region long, home long, query_ids binary, queries binary, floor binary",
+        )
+        .join(sized(regions.select("width", "region", "parts")), ["width", "region"])
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("shard", _numbered(F.col("part"))).where("shard != home")
+    )
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         first.union(_searched(others, shards)).withColumn("rank", place).where(F.col("rank") <= TOP)
         .select("query_id", "rank", "vec_id", "score")
     )
+
+
+def _numbered(part: Column) -> Column:
+    """One number for a part of a ``region``."""
+    return F.shiftleft("region", _PART_BITS) + part
+
+
+def _balls(regions: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Numbers, centres and radii of the regions around ``centres`` that hold vectors, per vector length."""
+    found = defaultdict(list)
+    for row in regions.where("region >= 0").collect():
+        found[row.width].append((row.region, row.radius))
+    balls = {}
+    for width, pairs in found.items():
+        numbers = np.array([number for number, _ in pairs])
+        balls[width] = numbers, centres[width][numbers], np.array([radius for _, radius in pairs])
+    return balls
