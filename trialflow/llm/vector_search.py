@@ -12,6 +12,7 @@ Components are whole numbers, so scores are exact; ties go to the smaller id.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -89,38 +90,38 @@ def _leaf_bounds(tree: BallTree, queries: np.ndarray, floor: np.ndarray) -> np.n
 
 
 def search(
-    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, floor: np.ndarray, top: int = TOP
+    tree: BallTree, points: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, floor: np.ndarray,
+    top: int = TOP,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best ``top`` scores of each query with at least ``floor``, and their ids.
 
-    ``own`` holds the ids that are no candidates of their queries.  Unfilled places have
-    ``_NO_SCORE``.  Rounds visit the leaf next in order for every query at once.
+    ``points`` stand in order of ``ids``.  ``own`` holds the ids that are no candidates of their
+    queries.  Unfilled places have ``_NO_SCORE``.  Each query visits the leaf of its highest bound
+    first, then the others in order of their highest bounds, unless its k-th score is above the bound.
     """
-    by_id = np.argsort(ids, kind="stable")
-    points, ids = points[by_id], ids[by_id]
-    tree = build_tree(points)
     bounds = _leaf_bounds(tree, queries, floor)
-    visits = np.argsort(-bounds, axis=1, kind="stable")
     best = np.full((len(queries), top), _NO_SCORE, np.int64)
     place = np.full((len(queries), top), len(ids), np.int64)
     kth = floor.astype(np.float64)
-    for turn in range(bounds.shape[1]):
-        leaves = visits[:, turn]
-        limit = bounds[np.arange(len(queries)), leaves]
-        going = np.flatnonzero((limit != -np.inf) & (limit >= kth))
-        if not len(going):
-            break
-        going = going[np.argsort(leaves[going], kind="stable")]
-        for some in np.split(going, np.flatnonzero(np.diff(leaves[going])) + 1):
-            rows = np.sort(tree.order[tree.first[leaves[some[0]]] : tree.first[leaves[some[0]] + 1]])
-            scores = (queries[some] @ points[rows].T).astype(np.int64)
-            scores[ids[rows][None, :] == own[some][:, None]] = _NO_SCORE
-            scores = np.hstack([best[some], scores])
-            places = np.hstack([place[some], np.broadcast_to(rows, (len(some), len(rows)))])
-            order = np.lexsort((places, -scores))[:, :top]
-            best[some] = np.take_along_axis(scores, order, 1)
-            place[some] = np.take_along_axis(places, order, 1)
-        kth = np.maximum(kth, best[:, -1])
+
+    def visit(leaf: int, asking: np.ndarray) -> None:
+        some = np.flatnonzero(asking & (bounds[:, leaf] >= kth))
+        rows = np.sort(tree.order[tree.first[leaf] : tree.first[leaf + 1]])
+        scores = (queries[some] @ points[rows].T).astype(np.int64)
+        scores[ids[rows][None, :] == own[some][:, None]] = _NO_SCORE
+        gains = (scores >= kth[some][:, None]).any(1)
+        some, scores = some[gains], np.hstack([best[some[gains]], scores[gains]])
+        places = np.hstack([place[some], np.broadcast_to(rows, (len(some), len(rows)))])
+        order = np.lexsort((places, -scores))[:, :top]
+        best[some] = np.take_along_axis(scores, order, 1)
+        place[some] = np.take_along_axis(places, order, 1)
+        kth[some] = np.maximum(kth[some], best[some, -1])
+
+    nearest = bounds.argmax(1)
+    for leaf in np.unique(nearest):
+        visit(leaf, nearest == leaf)
+    for leaf in np.argsort(-bounds.max(0), kind="stable"):
+        visit(leaf, nearest != leaf)
     return best, np.append(ids, -1)[place]
 
 
@@ -180,20 +181,34 @@ def _to_regions(
     return run
 
 
+def _planted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts each shard in order of its ids and adds its ball tree, built once for all queries."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            ids = np.frombuffer(row["ids"], np.int64)
+            by_id = np.argsort(ids, kind="stable")
+            points = np.frombuffer(row["vectors"], np.float64).reshape(-1, row["width"])[by_id]
+            yield pa.record_batch({
+                "width": pa.array([row["width"]], pa.int32()), "shard": pa.array([row["shard"]], pa.int64()),
+                "ids": [ids[by_id].tobytes()], "vectors": [points.tobytes()], "tree": [pickle.dumps(build_tree(points))],
+            })
+
+
 def _visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Searches each row's shard for its block of queries."""
     for batch in batches:
         for row in batch.to_pylist():
             width = row["width"]
             points = np.frombuffer(row["vectors"], np.float64).reshape(-1, width)
+            ids = np.frombuffer(row["ids"], np.int64)
             queries = np.frombuffer(row["queries"], np.float64).reshape(-1, width)
             own = np.frombuffer(row["query_ids"], np.int64)
             floor = np.frombuffer(row["floor"], np.int64)
-            best, ids = search(points, np.frombuffer(row["ids"], np.int64), queries, own, floor)
+            best, best_ids = search(pickle.loads(row["tree"]), points, ids, queries, own, floor)
             found = (best != _NO_SCORE) & (best >= floor[:, None])
             yield pa.record_batch({
                 "query_id": pa.array(np.repeat(own, found.sum(1))),
-                "vec_id": pa.array(ids[found]), "score": pa.array(best[found]),
+                "vec_id": pa.array(best_ids[found]), "score": pa.array(best[found]),
             })
 
 
@@ -216,8 +231,8 @@ def _packed(rows: DataFrame, part: str, names: tuple[str, str]) -> DataFrame:
 
 
 def _searched(blocks: DataFrame, shards: DataFrame) -> DataFrame:
-    return blocks.join(shards.drop("floor"), ["width", "shard"]).select(
-        "width", "ids", "vectors", "query_ids", "queries", "floor"
+    return blocks.join(shards, ["width", "shard"]).select(
+        "width", "ids", "vectors", "tree", "query_ids", "queries", "floor"
     ).transform(in_batches, _visit, "query_id long, vec_id long, score long")
 
 
@@ -258,7 +273,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column) -> DataFrame:
     placed = dealt.join(sized(regions), ["width", "region"])
     unknown = F.lit(_NO_SCORE).alias("floor")
     shard = _numbered(F.pmod(F.xxhash64("vec_id", "vector"), "parts"))
-    shards = stored(_packed(placed.select("*", shard.alias("shard"), unknown), "shard", ("ids", "vectors")), "search-shards")
+    shards = stored(
+        _packed(placed.select("*", shard.alias("shard"), unknown), "shard", ("ids", "vectors"))
+        .transform(in_batches, _planted, "width int, shard long, ids binary, vectors binary, tree binary"),
+        "search-shards",
+    )
     queries = placed.where("asks").dropDuplicates(["vec_id", "width"]).withColumn(
         "block", _numbered(F.pmod(F.xxhash64("vec_id"), "blocks"))
     )
