@@ -2,6 +2,7 @@
 end with the same tables as the batch computation."""
 
 import os
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -78,3 +79,31 @@ def test_page_streams_restart(spark, data_root, scratch):
     expected = reports.q1_1_kpis(once.tables).collect()
     assert page_stream.latest_kpis(spark, f"{scratch}/kpis").collect() == expected
     assert spark.read.parquet(f"{scratch}/kpis/kpis").select("batch").distinct().count() >= files
+
+
+def test_daily_counts_under_any_batches(spark, scratch):
+    big = 2**60  # neighbouring ids of this size are equal as floating-point numbers
+    feed_rows = [  # day, record id, trial, version
+        (1, big, "NCT1", "2023-05-01"), (1, big + 1, "NCT1", "2023-04-01"), (1, big + 1, "NCT1", "2023-04-01"),
+        (1, big + 2, "", None), (2, big + 3, None, "2023-01-01"), (2, big + 4, "NCT1", None), (2, big + 5, "NCT2", None),
+        (2, big + 6, "NCT1", "2023-06-01"), (3, big + 7, "NCT1", "2023-05-15"), (3, big + 7, "NCT1", "2023-05-15"),
+    ]
+    study_type = pa.struct({
+        "identificationModule": pa.struct({"nctId": pa.string()}),
+        "statusModule": pa.struct({"lastUpdatePostDateStruct": pa.struct({"date": pa.string()})}),
+    })
+    table = pa.table({
+        "record_id": [row[1] for row in feed_rows], "received_at": pa.array([datetime(2024, 1, row[0]) for row in feed_rows], pa.timestamp("us")),
+        "protocolSection": pa.array([
+            {"identificationModule": {"nctId": row[2]}, "statusModule": {"lastUpdatePostDateStruct": {"date": row[3]}}} for row in feed_rows
+        ], study_type),
+    })
+    _land(table, f"{scratch}/landing", 1, 0, len(feed_rows))
+    schema = spark.read.parquet(f"{scratch}/landing").schema
+    for per_batch, batches in ((None, 1), (3, 4), (1, 10)):
+        root = f"{scratch}/daily-{per_batch}"
+        stream = feed_stream.record_stream(spark, f"{scratch}/landing", schema, per_batch)
+        feed_stream.stream_daily_update_counts(stream, root, f"{root}-checkpoint").awaitTermination()
+        counts = [(row.day.day, *row[1:]) for row in feed_stream.daily_counts(spark, root).collect()]
+        assert counts == [(1, 3, 1, 1), (2, 4, 2, 1), (3, 1, 1, 1)]
+        assert len([name for name in os.listdir(f"{root}-checkpoint/commits") if name.isdigit()]) == batches

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,13 +18,16 @@ from pyspark.sql.types import StructType
 
 from trialflow.functions.scalars import parse_partial_date
 from trialflow.operators import feed
+from trialflow.streaming.landing import landed_files
 
 COUNTS = ["deliveries", "trials", "late"]
+TRIAL_GROUPS = 2048
+TRIAL_STATE = pa.schema({"nct_id": pa.string(), "at": pa.int64(), "record_id": pa.int64(), "version": pa.int64(), "day": pa.int64()})
 
 
-def record_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Feed rows landing in ``folder`` (Parquet files) as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def record_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Feed rows landing in ``folder`` (Parquet files) as a stream; see ``landed_files`` for its batches."""
+    return landed_files(spark, folder, schema, files_per_batch)
 
 
 def stream_study_updates(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
@@ -43,48 +47,52 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _count_deliveries(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Counts per day for the new deliveries of one trial.
+    """Counts per day for the new deliveries of one group of trials.
 
-    The state holds the last delivery's arrival and id, the newest version and the last counted
-    day; -1 stands for a missing version.
+    The state holds a row for each trial: the last delivery's arrival, id and day, and the newest
+    version; -1 stands for a missing version.  A delivery is new if it arrived after the last one.
     """
-    last_at, last_id, newest, last_day = state.get if state.exists else (-(2**62), -1, -1, -1)
-    days: dict[int, list[int]] = {}
-    rows = pd.concat(frames).sort_values(["at", "record_id"])
-    for at, record, version, day, identified in rows[["at", "record_id", "version", "day", "identified"]].itertuples(index=False):
-        if (at, record) <= (last_at, last_id):
-            continue
-        counts = days.setdefault(day, [0, 0, 0])
-        counts[0] += 1
-        if identified:
-            counts[1] += day != last_day
-            counts[2] += version < newest
-        last_at, last_id, newest, last_day = at, record, max(newest, version), day
-    state.update((int(last_at), int(last_id), int(newest), int(last_day)))
-    yield pd.DataFrame([(day, *counts) for day, counts in days.items()], columns=["day", *COUNTS])
+    rows = pd.concat(frames, ignore_index=True)[TRIAL_STATE.names].assign(new=True)
+    if state.exists:
+        known = pa.ipc.open_stream(state.get[0]).read_pandas().assign(new=False)
+        last = known.set_index("nct_id").reindex(rows["nct_id"], fill_value=-(2**63)).set_index(rows.index)
+        seen = (rows["at"] < last["at"]) | (rows["at"] == last["at"]) & (rows["record_id"] <= last["record_id"])
+        rows = pd.concat([known, rows[~seen]])
+    rows = rows.sort_values(["nct_id", "new", "at", "record_id"]).drop_duplicates(["nct_id", "at", "record_id"])
+    trials = rows["nct_id"]
+    newest = rows.groupby(trials)["version"].cummax()
+    counts = pd.DataFrame({
+        "day": rows["day"], "deliveries": 1,
+        "trials": (trials != "") & (rows["day"] != rows.groupby(trials)["day"].shift()),
+        "late": (trials != "") & (rows["version"] < newest),
+    })[rows["new"]]
+    stored = pa.Table.from_pandas(rows.assign(version=newest).drop_duplicates("nct_id", keep="last"), TRIAL_STATE, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, TRIAL_STATE) as writer:
+        writer.write_table(stored.replace_schema_metadata())
+    state.update((sink.getvalue().to_pybytes(),))
+    yield counts.groupby("day", as_index=False).sum().astype("int64")
 
 
 def stream_daily_update_counts(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Start counting deliveries, trials and late deliveries per arrival day under ``root``.
 
     The stream must come in arrival order.  What was seen of each trial is in Spark's streaming
-    state.  A delivery without a trial id is counted by itself and never late.
+    state, in ``TRIAL_GROUPS`` groups of trials, since a call for every single trial costs more than
+    its deliveries.  A delivery without a trial id is counted by itself and never late.
     """
     study = F.col("protocolSection")
-    nct_id = study["identificationModule"]["nctId"]
-    identified = F.coalesce(F.length(nct_id) > 0, F.lit(False))
+    nct_id = F.coalesce(study["identificationModule"]["nctId"], F.lit(""))
     version = F.unix_date(parse_partial_date(study["statusModule"]["lastUpdatePostDateStruct"]["date"]))
     since = F.lit("1970-01-01").cast("timestamp_ntz")
     rows = stream.select(
-        F.when(identified, nct_id).otherwise(F.lit("")).alias("nct_id"),
-        F.when(identified, F.lit(-1)).otherwise(F.col("record_id")).alias("alone"),
-        F.timestamp_diff("MICROSECOND", since, F.col("received_at")).alias("at"), "record_id",
+        F.pmod(F.when(nct_id != "", F.xxhash64(nct_id)).otherwise(F.xxhash64("record_id")), F.lit(TRIAL_GROUPS)).alias("trials"),
+        nct_id.alias("nct_id"), F.timestamp_diff("MICROSECOND", since, F.col("received_at")).alias("at"), "record_id",
         F.coalesce(version + 1_000_000, F.lit(-1)).cast("bigint").alias("version"),
-        F.unix_date(F.to_date("received_at")).cast("bigint").alias("day"), identified.alias("identified"),
+        F.unix_date(F.to_date("received_at")).cast("bigint").alias("day"),
     )
-    counts = rows.groupBy("nct_id", "alone").applyInPandasWithState(
-        _count_deliveries, "day bigint, deliveries bigint, trials bigint, late bigint",
-        "last_at bigint, last_id bigint, newest bigint, last_day bigint", "append", GroupStateTimeout.NoTimeout,
+    counts = rows.groupBy("trials").applyInPandasWithState(
+        _count_deliveries, "day bigint, deliveries bigint, trials bigint, late bigint", "seen binary", "append", GroupStateTimeout.NoTimeout,
     )
 
     def add(batch: DataFrame, number: int) -> None:
