@@ -1,6 +1,7 @@
 """Streams consume landed files, stop part way, restart from their checkpoint and
 end with the same tables as the batch computation."""
 
+import json
 import os
 from datetime import datetime
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from conftest import study
 from trialflow.operators import feed
 from trialflow.plans import incremental as inc
 from trialflow.plans import reports
@@ -81,6 +83,28 @@ def test_page_streams_restart(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/kpis/kpis").select("batch").distinct().count() >= files
 
 
+def test_headline_counts_after_each_page_of_a_batch(spark, scratch):
+    pages = [
+        [study("NCT1", "COMPLETED", start="2015-01-01", enrollment=10), study("NCT2", "TERMINATED", start="2016-01-01")],
+        [],
+        [study("NCT1", "RECRUITING", start="2015-01-01"), study("NCT3", "RECRUITING", start="2017-01-01", enrollment=30), None],
+        [study("NCT3", "COMPLETED", start="2017-01-01"), study("", "COMPLETED", start="2017-01-01")],
+        [study("NCT4", "COMPLETED", start="2018-01-01", enrollment=50)],
+    ]
+    rows = [(f"page_{i}.json", datetime(2024, 1, 1 + i), json.dumps(page)) for i, page in enumerate(pages)]
+    table = pa.table(dict(zip(["page_file", "saved_at", "body"], map(list, zip(*rows)), strict=True)))
+    _land(table, f"{scratch}/landing", 1, 0, len(pages))
+    expected = [(2, 1, 0, 1), (2, 1, 0, 1), (3, 1, 1, 1), (3, 1, 1, 1), (4, 2, 1, 1)]
+    for per_batch, batches in ((None, 1), (2, 3), (1, 5)):
+        root = f"{scratch}/kpis-{per_batch}"
+        stream = page_stream.page_stream(spark, f"{scratch}/landing", per_batch)
+        page_stream.stream_kpis(spark, stream, root, f"{root}-checkpoint").awaitTermination()
+        kpis = spark.read.parquet(f"{root}/kpis").orderBy("page_file")
+        assert [tuple(row)[1:5] for row in kpis.select("page_file", *page_stream.KPI_SUMS).collect()] == expected
+        assert kpis.select("batch").distinct().count() == batches
+        assert tuple(page_stream.latest_kpis(spark, root).first()) == (4, 2, 1, 1, 30)
+
+
 def test_daily_counts_under_any_batches(spark, scratch):
     big = 2**60  # neighbouring ids of this size are equal as floating-point numbers
     feed_rows = [  # day, record id, trial, version
