@@ -131,3 +131,15 @@ def test_daily_counts_under_any_batches(spark, scratch):
         counts = [(row.day.day, *row[1:]) for row in feed_stream.daily_counts(spark, root).collect()]
         assert counts == [(1, 3, 1, 1), (2, 4, 2, 1), (3, 1, 1, 1)]
         assert len([name for name in os.listdir(f"{root}-checkpoint/commits") if name.isdigit()]) == batches
+
+
+def test_waiting_deliveries_are_applied_together(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001", "study_records.parquet")
+    table = pq.read_table(source).sort_by([("received_at", "ascending"), ("record_id", "ascending")])
+    _land(table, f"{scratch}/landing", 20, 0, 6)
+    records = spark.read.parquet(f"{scratch}/landing")
+    stream = feed_stream.record_stream(spark, f"{scratch}/landing", records.schema)
+    feed_stream.stream_study_updates(stream, f"{scratch}/current", f"{scratch}/checkpoint").awaitTermination()
+    assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
+    expected = feed.apply_study_updates(records).select(*feed.CURRENT_COLUMNS)
+    assert sorted(map(tuple, feed_stream.current_table(spark, f"{scratch}/current").collect())) == sorted(map(tuple, expected.collect()))
