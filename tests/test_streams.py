@@ -143,3 +143,19 @@ def test_waiting_deliveries_are_applied_together(spark, data_root, scratch):
     assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
     expected = feed.apply_study_updates(records).select(*feed.CURRENT_COLUMNS)
     assert sorted(map(tuple, feed_stream.current_table(spark, f"{scratch}/current").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_waiting_pages_are_stored_together(spark, scratch):
+    pages = [[study("NCT1", "COMPLETED"), study("NCT2")], [study("NCT1", "TERMINATED")], [study("NCT3"), study("")]]
+    table = pa.table({
+        "page_file": ["page_9.json", "page_5.json", "page_1.json"], "saved_at": [datetime(2024, 1, 1 + i) for i in range(3)],
+        "body": [json.dumps(page) for page in pages],
+    })
+    _land(table, f"{scratch}/landing", 1, 0, 3)
+    stream = page_stream.page_stream(spark, f"{scratch}/landing")
+    page_stream.stream_load_pages(stream, f"{scratch}/tables", f"{scratch}/checkpoint").awaitTermination()
+    assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
+    loaded = inc.registry_so_far(spark, f"{scratch}/tables")
+    trials = loaded.tables.trials.select("nct_id", "overall_status").collect()
+    assert sorted(map(tuple, trials)) == [("NCT1", "COMPLETED"), ("NCT2", None), ("NCT3", None)]
+    assert loaded.quarantine.count() == 1
