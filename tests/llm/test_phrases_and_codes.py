@@ -120,3 +120,15 @@ def test_codes_of_few_short_and_huge_vectors(spark):
     assert len(found) == 4 and all(r.error == 0 for r in found)
     coded, books = vector_codes.fit_codes(vectors.limit(0), 1.0)
     assert vector_codes.code_digests(coded, books).count() == 0
+
+
+def test_runs_write_a_first_word_once_for_many_phrases():
+    counter = phrases.PhraseCounter(2)
+    counter.ids = {f"w{i}": i for i in range(1000)}
+    ids = np.arange(1000)
+    counter.tries["en"] = phrases.PhraseTrie(2)
+    counter.tries["en"].add(ids, ids + 1)
+    rows = [row for batch in counter.spill(0) for row in batch.to_pylist()]
+    assert len(rows) <= phrases._SPREAD and {(row["lang"], row["first"]) for row in rows} == {("en", "w0")}
+    lines = [line for row in rows for line in row["others"].split("\n")]
+    assert sorted(lines) == sorted(f"w{i} {i + 1}" for i in range(1000))

@@ -170,10 +170,26 @@ class PhraseCounter:
         ids = [phrases >> _ID_BITS * i & (1 << _ID_BITS) - 1 for i in reversed(range(self.words))]
         first, *others = [names.take(pa.array(i)) for i in ids]
         others = pc.binary_join_element_wise(*others, " ") if others else pa.array([""] * len(first), pa.string())
-        run = pa.record_batch({"first": first, "others": others, "count": counts}).sort_by([("first", "ascending"), ("others", "ascending")])
+        texts = as_texts(others)
+        spread = (span_hashes(texts.data, texts.offsets[:-1], texts.offsets[1:]) % np.uint64(_SPREAD)).astype(np.int32)
+        run = pa.record_batch({"first": first, "spread": spread, "others": others, "count": counts})
+        run = run.sort_by([(name, "ascending") for name in ("first", "spread", "others")])
         for start in range(0, len(run), _RUN_ROWS):
-            part = run.slice(start, _RUN_ROWS)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), *part.columns], ["lang", *part.schema.names])
+            yield packed(lang, run.slice(start, _RUN_ROWS))
+
+
+def packed(lang: str, run: pa.RecordBatch) -> pa.RecordBatch:
+    """A sorted run with one row for each ``first`` and ``spread``; ``others`` has a line for each phrase, its count last.
+
+    No word holds a space or a line end.
+    """
+    first, spread = run["first"], run["spread"].to_numpy()
+    begins = np.ones(len(run), bool)
+    begins[1:] = pc.not_equal(first[1:], first[:-1]).to_numpy(zero_copy_only=False) | (spread[1:] != spread[:-1])
+    at = np.flatnonzero(begins)
+    lines = pc.binary_join_element_wise(run["others"], run["count"].cast(pa.string()), " ")
+    others = pc.binary_join(pa.ListArray.from_arrays(pa.array([*at, len(run)], pa.int32()), lines), "\n")
+    return pa.record_batch({"lang": pa.array([lang] * len(at), pa.string()), "first": first.take(at), "spread": spread[at], "others": others})
 
 
 def word_blocks(batch: pa.RecordBatch, overlap: int) -> Iterator[Words]:
@@ -212,14 +228,17 @@ def _counted(words: int, known: np.ndarray | None) -> Callable[[Iterator[pa.Reco
 def count_phrases(docs: DataFrame, words: int, known: np.ndarray | None = None) -> DataFrame:
     """``(lang, phrase, count)`` of phrases of ``words`` words, those that ``known`` rules out left out.
 
-    Runs are shuffled by language and first word.  Phrases that begin with the same word are dealt
-    to several partitions, since one word may begin a large share of all phrases.
+    Runs are shuffled by language and first word, which is written once for its phrases of a run.
+    Phrases that begin with the same word are dealt to several partitions, since one word may
+    begin a large share of all phrases.
     """
-    found = docs.transform(in_batches, _counted(words, known), "lang string, first string, others string, count long")
+    found = docs.transform(in_batches, _counted(words, known), "lang string, first string, spread int, others string")
     start = ["lang", "first", "spread"]
+    count = F.substring_index("line", " ", -1)
     phrase = F.concat_ws(" ", "first", "others") if words > 1 else F.col("first")
     return (
-        found.withColumn("spread", F.pmod(F.xxhash64("others"), F.lit(_SPREAD))).repartition(*start)
+        found.repartition(*start).select(*start, F.explode(F.split("others", "\n")).alias("line"))
+        .select(*start, F.left("line", F.length("line") - F.length(count) - 1).alias("others"), count.cast("long").alias("count"))
         .groupBy(*start, "others").agg(F.sum("count").alias("count")).select("lang", phrase.alias("phrase"), "count")
     )
 
