@@ -159,3 +159,12 @@ def test_waiting_pages_are_stored_together(spark, scratch):
     trials = loaded.tables.trials.select("nct_id", "overall_status").collect()
     assert sorted(map(tuple, trials)) == [("NCT1", "COMPLETED"), ("NCT2", None), ("NCT3", None)]
     assert loaded.quarantine.count() == 1
+
+
+def test_backlog_of_large_pages_is_one_batch(spark, scratch):
+    body = os.urandom(15 << 20).hex()  # made up, so that compression keeps its size
+    table = pa.table({"page_file": ["a", "b", "c"], "saved_at": [datetime(2024, 1, 1 + i) for i in range(3)], "body": [body] * 3})
+    _land(table, f"{scratch}/landing", 1, 0, 3)
+    sink = page_stream.page_stream(spark, f"{scratch}/landing").writeStream.format("noop").trigger(availableNow=True)
+    sink.option("checkpointLocation", f"{scratch}/checkpoint").start().awaitTermination()
+    assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]

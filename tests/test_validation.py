@@ -81,3 +81,16 @@ def test_has_results_absent_null_true(spark):
     body = json.dumps([study("A"), {**study("B"), "hasResults": None}, {**study("C"), "hasResults": True}])
     df = validate_studies(parse_pages(pages_df(spark, {"page_0001.json": body})))
     assert [r["has_results"] for r in df.orderBy("study_pos").collect()] == [False, None, True]
+
+
+def test_text_that_looks_like_another_type(spark):
+    def site(**values):
+        return with_ps(contactsLocationsModule={"locations": [{"city": "Oslo"}, values]})
+
+    texts = ["1", "-5", "true", "false", "null", "{}", "[]", "", "two", None]
+    others = [1, -5, 0.5, True, False, {}, [], {"a": 1}]
+    for field in (
+        lambda x: site(facility=x), lambda x: with_ps(conditionsModule={"conditions": ["a", x]}),
+        lambda x: with_ps(statusModule={"whyStopped": x}), lambda x: with_ps(sponsorCollaboratorsModule={"collaborators": [{"name": x}]}),
+    ):
+        assert reasons(spark, [field(x) for x in texts + others]) == [None] * len(texts) + ["bad_type"] * len(others)
