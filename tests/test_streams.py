@@ -168,3 +168,9 @@ def test_backlog_of_large_pages_is_one_batch(spark, scratch):
     sink = page_stream.page_stream(spark, f"{scratch}/landing").writeStream.format("noop").trigger(availableNow=True)
     sink.option("checkpointLocation", f"{scratch}/checkpoint").start().awaitTermination()
     assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_updates_read_only_what_trial_rows_need(spark, data_root):
+    records = spark.read.parquet(os.path.join(data_root, "sf0.001", "study_records.parquet"))
+    plan = feed.apply_study_updates(records)._jdf.queryExecution().executedPlan().toString()
+    assert "contactsLocationsModule" in records.schema.simpleString() and "contactsLocationsModule" not in plan
